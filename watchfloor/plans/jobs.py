@@ -19,6 +19,7 @@ from watchfloor.plans.model import PUBLISHED_TABLES, STAGING_TABLES, SocModel
 from watchfloor.session import configure, job_folder
 from watchfloor.sources import raw as raw_sources
 from watchfloor.sources.store import VersionedStore
+from watchfloor.streaming import deliveries, snapshot
 
 
 def _model(spark: SparkSession, root: str, **options) -> SocModel:
@@ -359,3 +360,64 @@ def invariant_violations(spark: SparkSession, root: str) -> DataFrame:
     m = _model(spark, root)
     return quality.invariant_violations(m.fact_incidents, m.fact_alerts, m.fact_customer_systems, m.kpi_monthly)
 
+
+
+# --------------------------------------------------------------- streaming
+
+
+def _landing_run(spark: SparkSession, root: str, job: str) -> deliveries.DeliveryTables:
+    """Run the delivery landing stream over ``<root>/alert_deliveries.parquet`` to completion."""
+    configure(spark)
+    tables = deliveries.DeliveryTables(job_folder(spark, job))
+    stream = deliveries.delivery_stream(spark, root, f"{schemas.DELIVERIES_TABLE}.parquet")
+    deliveries.run_delivery_landing(spark, stream, tables)
+    return tables
+
+
+def land_alert_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the deliveries into the landed table; every valid delivery once."""
+    return deliveries.landed_deliveries(spark, _landing_run(spark, root, "land_alert_deliveries"))
+
+
+def quarantine_alert_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the deliveries; every invalid delivery once, with its first failing check."""
+    return deliveries.quarantined_deliveries(spark, _landing_run(spark, root, "quarantine_alert_deliveries"))
+
+
+def stream_alert_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the deliveries; distinct alerts per tenant, product and event hour."""
+    return deliveries.stream_hourly_volume(spark, _landing_run(spark, root, "stream_alert_volume_hourly"))
+
+
+def delivery_lag_by_tenant(spark: SparkSession, root: str) -> DataFrame:
+    """Collector latency per tenant over the valid deliveries."""
+    configure(spark)
+    valid = deliveries.valid_deliveries(raw_sources.read_deliveries(spark, root))
+    return deliveries.delivery_lag_by_tenant(valid)
+
+
+def upsert_alert_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the valid deliveries into the raw alert snapshot and publish it as the new raw alert table."""
+    configure(spark)
+    merged = snapshot.upsert_alert_snapshot(
+        _raw(spark, root, schemas.ALERTS_TABLE),
+        deliveries.valid_deliveries(raw_sources.read_deliveries(spark, root)),
+    )
+    store = VersionedStore(spark, job_folder(spark, "upsert_alert_snapshot"))
+    version = store.new_version()
+    store.write(version, schemas.ALERTS_TABLE, merged)
+    store.publish(version, [schemas.ALERTS_TABLE])
+    return store.read(schemas.ALERTS_TABLE, version)
+
+
+def incremental_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the deliveries, rebuild and publish all derived tables; the refreshed monthly KPIs."""
+    configure(spark)
+    feeds = raw_sources.read_feeds(spark, root)
+    feeds[schemas.ALERTS_TABLE] = snapshot.upsert_alert_snapshot(
+        feeds[schemas.ALERTS_TABLE],
+        deliveries.valid_deliveries(raw_sources.read_deliveries(spark, root)),
+    )
+    out = job_folder(spark, "incremental_kpi_refresh")
+    rebuild.rebuild_analytics(spark, feeds, out)
+    return VersionedStore(spark, out).read("kpi_monthly")
