@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor import schemas
-from watchfloor.operators import correlate, normalize, quality, serving
+from watchfloor.operators import analytics, correlate, fp_model, normalize, quality, serving
 from watchfloor.plans import rebuild
 from watchfloor.plans.model import PUBLISHED_TABLES, STAGING_TABLES, SocModel
-from watchfloor.session import configure, job_folder
+from watchfloor.session import configure, ensure_checkpoint_dir, job_folder
 from watchfloor.sources import raw as raw_sources
 from watchfloor.sources.store import VersionedStore
 from watchfloor.streaming import deliveries, snapshot
@@ -421,3 +421,75 @@ def incremental_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     out = job_folder(spark, "incremental_kpi_refresh")
     rebuild.rebuild_analytics(spark, feeds, out)
     return VersionedStore(spark, out).read("kpi_monthly")
+
+
+# --------------------------------------------------------------- analytics
+
+
+def noisy_hosts_top10(spark: SparkSession, root: str) -> DataFrame:
+    """The ten noisiest hosts per tenant and month."""
+    return analytics.noisy_hosts(_model(spark, root).stg_alerts, k=10)
+
+
+def top_detections_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """The five most frequent detections per tenant and month."""
+    return analytics.top_detections(_model(spark, root).stg_alerts, k=5)
+
+
+def host_alert_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Alert storms of at least ten alerts with gaps of at most 30 minutes."""
+    return analytics.host_alert_bursts(_model(spark, root).stg_alerts)
+
+
+def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Tenant-days far above their trailing four-week baseline."""
+    return analytics.daily_volume_anomalies(_model(spark, root).stg_alerts)
+
+
+def incident_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Clusters of cases related through shared alerts or monitored systems."""
+    m = _model(spark, root)
+    ensure_checkpoint_dir(spark)
+    return analytics.incident_clusters(m.stg_cases, m.stg_alerts, m.stg_systems)
+
+
+def systems_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Systems under monitoring per tenant at the end of each day of the first half of 2026."""
+    return analytics.systems_daily_coverage(_model(spark, root).fact_customer_systems)
+
+
+def fp_likelihood_model(spark: SparkSession, root: str) -> DataFrame:
+    """Undetermined alerts scored by their likelihood of being false positives."""
+    m = _model(spark, root)
+    return fp_model.fp_likelihood(m.stg_alerts, m.stg_cases, m.stg_systems)
+
+
+def mttd_mttr_percentiles_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Exact median and p90 of MTTD and MTTR per tenant and month."""
+    m = _model(spark, root)
+    ensure_checkpoint_dir(spark)
+    incidents = m.fact_incidents.select("tenant_id", "opened_at", "mttd_minutes", "mttr_minutes").checkpoint()
+    return analytics.mttd_mttr_percentiles_monthly(incidents)
+
+
+def approx_mttr_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate MTTR quantiles per tenant."""
+    return analytics.approx_mttr_quantiles(_model(spark, root).fact_incidents)
+
+
+def approx_alerting_hosts(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct alerting hosts per tenant and month."""
+    return analytics.approx_alerting_hosts(_model(spark, root).stg_alerts)
+
+
+def analyst_review_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Review count and exact p50 / p90 minutes to review per analyst and month."""
+    m = _model(spark, root)
+    ensure_checkpoint_dir(spark)
+    reviewed = m.stg_alerts.select("event_at", "reviewed_at", "reviewed_by").checkpoint()
+    return analytics.analyst_review_latency(reviewed)
+
+
+def automation_success_by_workflow(spark: SparkSession, root: str) -> DataFrame:
+    """Automation health per workflow and month."""
+    return analytics.automation_success_by_workflow(_model(spark, root).fact_automation_runs)
