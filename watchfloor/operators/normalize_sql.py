@@ -12,6 +12,8 @@ from __future__ import annotations
 def with_views(body: str, views: dict[str, str]) -> str:
     """``WITH name AS (sql), ... body`` for the given named statements, in order."""
     ctes = ",\n".join(f"{name} AS (\n{sql}\n)" for name, sql in views.items())
+    if body.lstrip().upper().startswith("WITH"):
+        body = f"SELECT * FROM (\n{body}\n) AS q"
     return f"WITH {ctes}\n{body}"
 
 
