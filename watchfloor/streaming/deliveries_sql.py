@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from watchfloor.operators.kpis_sql import KPI_MONTHLY_SQL
 
-_REASON = """
+_REASON = r"""
 CASE WHEN source_alert_id IS NULL THEN 'missing_alert_id'
      WHEN tenant_id IS NULL THEN 'missing_tenant'
      WHEN source_product IS NULL THEN 'missing_product'
