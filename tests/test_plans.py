@@ -44,7 +44,7 @@ def test_drill_filters_reach_the_scan(spark):
     raw = read_raw(spark, table_path(data_dir("sf0.001"), "siem_alerts"), "siem_alerts")
     rows = raw.where(raw["tenant_id"].isin(["tenant-orchid", "tenant-fjord"])).select("source_alert_id")
     text = plan(rows)
-    assert "PushedFilters: [IsNotNull(tenant_id), In(tenant_id" in text
+    assert "PushedFilters: [In(tenant_id, [tenant-fjord,tenant-orchid])]" in text
     assert "ReadSchema: struct<source_alert_id:string,tenant_id:string>" in text
 
 
