@@ -22,8 +22,11 @@ from watchfloor.sources.store import VersionedStore
 from watchfloor.streaming import deliveries, snapshot
 
 
-def _model(spark: SparkSession, root: str, **options) -> SocModel:
+def _model(spark: SparkSession, root: str, staged: bool = False, **options) -> SocModel:
+    """The table model over ``root``; ``staged`` writes the staging tables once for queries combining facts."""
     configure(spark)
+    if staged:
+        options["stage_folder"] = job_folder(spark, "staging")
     return SocModel.from_folder(spark, root, **options)
 
 
@@ -85,7 +88,7 @@ def stg_case_alert_links(spark: SparkSession, root: str) -> DataFrame:
 
 def first_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Detection moment per linked case (earliest qualifying linked alert)."""
-    m = _model(spark, root)
+    m = _model(spark, root, staged=True)
     return correlate.first_alerts(m.stg_cases, m.stg_alerts)
 
 
@@ -123,7 +126,7 @@ def bucket_alert_times(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Incident fact table."""
-    return _model(spark, root).fact_incidents
+    return _model(spark, root, staged=True).fact_incidents
 
 
 def fact_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -138,7 +141,7 @@ def fact_alerts_tenant_scoped(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_automation_runs(spark: SparkSession, root: str) -> DataFrame:
     """Automation run fact table."""
-    return _model(spark, root).fact_automation_runs
+    return _model(spark, root, staged=True).fact_automation_runs
 
 
 def fact_customer_systems(spark: SparkSession, root: str) -> DataFrame:
@@ -151,7 +154,7 @@ def fact_customer_systems(spark: SparkSession, root: str) -> DataFrame:
 
 def incident_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly incident KPIs per tenant."""
-    return _model(spark, root).incident_monthly
+    return _model(spark, root, staged=True).incident_monthly
 
 
 def alert_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -161,17 +164,17 @@ def alert_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def month_spine(spark: SparkSession, root: str) -> DataFrame:
     """Tenant-by-month reporting grid."""
-    return _model(spark, root).month_spine
+    return _model(spark, root, staged=True).month_spine
 
 
 def systems_under_monitoring(spark: SparkSession, root: str) -> DataFrame:
     """Monitored systems per tenant at each spine month's end."""
-    return _model(spark, root).systems_under_monitoring
+    return _model(spark, root, staged=True).systems_under_monitoring
 
 
 def kpi_monthly(spark: SparkSession, root: str) -> DataFrame:
     """The flagship monthly KPI table."""
-    return _model(spark, root).kpi_monthly
+    return _model(spark, root, staged=True).kpi_monthly
 
 
 def alert_volume_by_source_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -248,7 +251,7 @@ def lookup_raw_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the four raw, five staging and seven published tables."""
-    m = _model(spark, root)
+    m = _model(spark, root, staged=True)
     tables = {
         schemas.CASES_TABLE: m.raw_cases,
         schemas.ALERTS_TABLE: m.raw_alerts,
@@ -265,22 +268,22 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Executive scorecard over all months and tenants."""
-    return serving.scorecard(_model(spark, root).kpi_monthly)
+    return serving.scorecard(_model(spark, root, staged=True).kpi_monthly)
 
 
 def scorecard_by_tenant(spark: SparkSession, root: str) -> DataFrame:
     """Scorecard per tenant over all months."""
-    return serving.scorecard_by_tenant(_model(spark, root).kpi_monthly)
+    return serving.scorecard_by_tenant(_model(spark, root, staged=True).kpi_monthly)
 
 
 def monthly_trends(spark: SparkSession, root: str) -> DataFrame:
     """Monthly trend lines across tenants."""
-    return serving.monthly_trends(_model(spark, root).kpi_monthly)
+    return serving.monthly_trends(_model(spark, root, staged=True).kpi_monthly)
 
 
 def monthly_rate_trends(spark: SparkSession, root: str) -> DataFrame:
     """Monthly verdict and escalation rates across tenants."""
-    return serving.monthly_rate_trends(_model(spark, root).kpi_monthly)
+    return serving.monthly_rate_trends(_model(spark, root, staged=True).kpi_monthly)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -300,7 +303,7 @@ def analyst_shift_workload(spark: SparkSession, root: str) -> DataFrame:
 
 def drill_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Incident detail rows (no filter)."""
-    return serving.drill_incidents(_model(spark, root).fact_incidents)
+    return serving.drill_incidents(_model(spark, root, staged=True).fact_incidents)
 
 
 def drill_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -310,7 +313,7 @@ def drill_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def drill_automation_runs(spark: SparkSession, root: str) -> DataFrame:
     """Automation run detail rows (no filter)."""
-    return serving.drill_automation_runs(_model(spark, root).fact_automation_runs)
+    return serving.drill_automation_runs(_model(spark, root, staged=True).fact_automation_runs)
 
 
 def drill_customer_systems(spark: SparkSession, root: str) -> DataFrame:
@@ -320,7 +323,7 @@ def drill_customer_systems(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_report(spark: SparkSession, root: str) -> DataFrame:
     """Headline KPI listing ordered by tenant and month."""
-    return serving.kpi_report(_model(spark, root).kpi_monthly)
+    return serving.kpi_report(_model(spark, root, staged=True).kpi_monthly)
 
 
 def shift_report(spark: SparkSession, root: str) -> DataFrame:
@@ -333,31 +336,31 @@ def shift_report(spark: SparkSession, root: str) -> DataFrame:
 
 def coverage(spark: SparkSession, root: str) -> DataFrame:
     """System-resolution and detection-time coverage."""
-    m = _model(spark, root)
+    m = _model(spark, root, staged=True)
     return quality.coverage(m.fact_alerts, m.fact_incidents)
 
 
 def reconcile_alert_volume(spark: SparkSession, root: str) -> DataFrame:
     """KPI tenant-months whose volume differs from the per-product sum."""
-    m = _model(spark, root)
+    m = _model(spark, root, staged=True)
     return quality.reconcile_alert_volume(m.kpi_monthly, m.alert_volume_by_source_monthly)
 
 
 def reconcile_shifts(spark: SparkSession, root: str) -> DataFrame:
     """Shift rows that differ from a recount of the alert facts."""
-    m = _model(spark, root)
+    m = _model(spark, root, staged=True)
     return quality.reconcile_shifts(m.alert_reviews_by_shift, m.fact_alerts)
 
 
 def reconcile_systems(spark: SparkSession, root: str) -> DataFrame:
     """KPI tenant-months whose monitored-system count differs from a direct recount."""
-    m = _model(spark, root)
+    m = _model(spark, root, staged=True)
     return quality.reconcile_systems(m.kpi_monthly, m.fact_customer_systems)
 
 
 def invariant_violations(spark: SparkSession, root: str) -> DataFrame:
     """Breach counts of the seven data-quality invariants."""
-    m = _model(spark, root)
+    m = _model(spark, root, staged=True)
     return quality.invariant_violations(m.fact_incidents, m.fact_alerts, m.fact_customer_systems, m.kpi_monthly)
 
 
@@ -448,7 +451,7 @@ def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def incident_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of cases related through shared alerts or monitored systems."""
-    m = _model(spark, root)
+    m = _model(spark, root, staged=True)
     ensure_checkpoint_dir(spark)
     return analytics.incident_clusters(m.stg_cases, m.stg_alerts, m.stg_systems)
 
@@ -460,13 +463,13 @@ def systems_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def fp_likelihood_model(spark: SparkSession, root: str) -> DataFrame:
     """Undetermined alerts scored by their likelihood of being false positives."""
-    m = _model(spark, root)
+    m = _model(spark, root, staged=True)
     return fp_model.fp_likelihood(m.stg_alerts, m.stg_cases, m.stg_systems)
 
 
 def mttd_mttr_percentiles_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Exact median and p90 of MTTD and MTTR per tenant and month."""
-    m = _model(spark, root)
+    m = _model(spark, root, staged=True)
     ensure_checkpoint_dir(spark)
     incidents = m.fact_incidents.select("tenant_id", "opened_at", "mttd_minutes", "mttr_minutes").checkpoint()
     return analytics.mttd_mttr_percentiles_monthly(incidents)
@@ -474,7 +477,7 @@ def mttd_mttr_percentiles_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_mttr_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate MTTR quantiles per tenant."""
-    return analytics.approx_mttr_quantiles(_model(spark, root).fact_incidents)
+    return analytics.approx_mttr_quantiles(_model(spark, root, staged=True).fact_incidents)
 
 
 def approx_alerting_hosts(spark: SparkSession, root: str) -> DataFrame:
@@ -492,4 +495,4 @@ def analyst_review_latency(spark: SparkSession, root: str) -> DataFrame:
 
 def automation_success_by_workflow(spark: SparkSession, root: str) -> DataFrame:
     """Automation health per workflow and month."""
-    return analytics.automation_success_by_workflow(_model(spark, root).fact_automation_runs)
+    return analytics.automation_success_by_workflow(_model(spark, root, staged=True).fact_automation_runs)

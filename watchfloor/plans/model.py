@@ -8,13 +8,15 @@ plans and Catalyst prunes whatever the query does not read.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor import schemas
 from watchfloor.operators import correlate, facts, kpis, normalize
-from watchfloor.sources.raw import read_feeds
+from watchfloor.sources.raw import read_raw, table_path
 
 # The derived tables a rebuild materialises, in build order.
 STAGING_TABLES = ["stg_cases", "stg_alerts", "stg_runs", "stg_systems", "stg_case_alert_links"]
@@ -25,32 +27,77 @@ DERIVED_TABLES = STAGING_TABLES + FACT_TABLES + ROLLUP_TABLES
 PUBLISHED_TABLES = FACT_TABLES + ROLLUP_TABLES
 
 
+RawSource = DataFrame | Callable[[], DataFrame]
+
+
 class SocModel:
-    """Derived tables over four raw feeds (DataFrames in their raw envelopes)."""
+    """Derived tables over four raw feeds (DataFrames in their raw envelopes).
+
+    A feed may also be given as a function returning the DataFrame; it is
+    then scanned only if a requested table needs it.  With ``stage_folder``
+    set, each staging table is written once as Parquet below that folder and
+    read back, so a query combining several facts parses every payload once
+    and still gets column pruning and filter pushdown on the staged rows.
+    """
 
     def __init__(
         self,
-        raw_cases: DataFrame,
-        raw_alerts: DataFrame,
-        raw_runs: DataFrame,
-        raw_systems: DataFrame,
+        raw_cases: RawSource,
+        raw_alerts: RawSource,
+        raw_runs: RawSource,
+        raw_systems: RawSource,
         tenant_scoped: bool = False,
         automation_user: str = facts.AUTOMATION_USER,
         auto_close_workflow: str = correlate.AUTO_CLOSE_WORKFLOW,
+        stage_folder: str | None = None,
     ):
-        self.raw_cases = raw_cases
-        self.raw_alerts = raw_alerts
-        self.raw_runs = raw_runs
-        self.raw_systems = raw_systems
+        self._sources = {"cases": raw_cases, "alerts": raw_alerts, "runs": raw_runs, "systems": raw_systems}
         self.tenant_scoped = tenant_scoped
         self.automation_user = automation_user
         self.auto_close_workflow = auto_close_workflow
+        self.stage_folder = stage_folder.rstrip("/") if stage_folder else None
+
+    def _source(self, feed: str) -> DataFrame:
+        source = self._sources[feed]
+        return source if isinstance(source, DataFrame) else source()
+
+    @cached_property
+    def raw_cases(self) -> DataFrame:
+        return self._source("cases")
+
+    @cached_property
+    def raw_alerts(self) -> DataFrame:
+        return self._source("alerts")
+
+    @cached_property
+    def raw_runs(self) -> DataFrame:
+        return self._source("runs")
+
+    @cached_property
+    def raw_systems(self) -> DataFrame:
+        return self._source("systems")
+
+    def _staged(self, name: str, df: DataFrame) -> DataFrame:
+        if self.stage_folder is None:
+            return df
+        path = f"{self.stage_folder}/{name}-{uuid.uuid4().hex[:8]}"
+        df.write.mode("errorifexists").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, **options) -> "SocModel":
-        """Model over the raw tables stored as ``<root>/<table>.parquet``."""
-        raw = read_feeds(spark, root)
-        return cls.from_feeds(raw, **options)
+        """Model over the raw tables stored as ``<root>/<table>.parquet``, each scanned only when needed."""
+
+        def loader(table: str) -> Callable[[], DataFrame]:
+            return lambda: read_raw(spark, table_path(root, table), table)
+
+        return cls(
+            loader(schemas.CASES_TABLE),
+            loader(schemas.ALERTS_TABLE),
+            loader(schemas.RUNS_TABLE),
+            loader(schemas.SYSTEMS_TABLE),
+            **options,
+        )
 
     @classmethod
     def from_feeds(cls, raw: dict[str, DataFrame], **options) -> "SocModel":
@@ -65,31 +112,32 @@ class SocModel:
     def with_alerts(self, raw_alerts: DataFrame) -> "SocModel":
         """The same model over another raw alert snapshot."""
         return SocModel(
-            self.raw_cases,
+            self._sources["cases"],
             raw_alerts,
-            self.raw_runs,
-            self.raw_systems,
+            self._sources["runs"],
+            self._sources["systems"],
             tenant_scoped=self.tenant_scoped,
             automation_user=self.automation_user,
             auto_close_workflow=self.auto_close_workflow,
+            stage_folder=self.stage_folder,
         )
 
     # staging -------------------------------------------------------------
     @cached_property
     def stg_cases(self) -> DataFrame:
-        return normalize.normalize_cases(self.raw_cases)
+        return self._staged("stg_cases", normalize.normalize_cases(self.raw_cases))
 
     @cached_property
     def stg_alerts(self) -> DataFrame:
-        return normalize.normalize_alerts(self.raw_alerts)
+        return self._staged("stg_alerts", normalize.normalize_alerts(self.raw_alerts))
 
     @cached_property
     def stg_runs(self) -> DataFrame:
-        return normalize.normalize_runs(self.raw_runs)
+        return self._staged("stg_runs", normalize.normalize_runs(self.raw_runs))
 
     @cached_property
     def stg_systems(self) -> DataFrame:
-        return normalize.normalize_systems(self.raw_systems)
+        return self._staged("stg_systems", normalize.normalize_systems(self.raw_systems))
 
     @cached_property
     def stg_case_alert_links(self) -> DataFrame:

@@ -17,7 +17,7 @@ import time
 import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,6 +43,7 @@ class VersionedStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self._schemas: dict[tuple[str, str], T.StructType] = {}
+        self._counts: dict[tuple[str, str], int] = {}
 
     @property
     def manifest_path(self) -> str:
@@ -62,11 +63,14 @@ class VersionedStore:
         computed from the stored rows, not by re-running the upstream plan.
         """
         schema = df.schema
-        writer = df.write.mode("errorifexists")
+        # Count the rows while writing them, instead of scanning the table again.
+        observed = Observation(f"rows_{table}")
+        writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(version, table))
         self._schemas[(version, table)] = schema
+        self._counts[(version, table)] = observed.get["rows"]
         return self._read(version, table, schema)
 
     def _read(self, version: str, table: str, schema: T.StructType) -> DataFrame:
@@ -79,7 +83,9 @@ class VersionedStore:
         rows = []
         for position, table in enumerate(tables):
             schema = self._schemas.get((version, table)) or self.spark.read.parquet(self.path(version, table)).schema
-            count = self.spark.read.schema(schema).parquet(self.path(version, table)).count()
+            count = self._counts.get((version, table))
+            if count is None:
+                count = self.spark.read.schema(schema).parquet(self.path(version, table)).count()
             rows.append((version, table, count, position, schema.json()))
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("append").parquet(self.manifest_path)
