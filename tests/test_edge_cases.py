@@ -232,3 +232,13 @@ def test_duplicate_json_keys_keep_last(spark):
     text = json.dumps(alerts_rows()[1][3])[:-1] + ', "severity": "Low"}'
     rows = [(k, t, p, text if k == "A-2" else v) for k, t, p, v in alerts_rows()]
     assert alert(model_with(spark, alerts=rows), "A-2")["severity"] == "low"
+
+
+def test_junk_status_id_fails_even_without_outcome(spark):
+    def apply(payload):
+        payload = copy.deepcopy(payload)
+        payload["status_id"] = "seven"
+        return payload
+    m = model_with(spark, cases=changed(cases_rows(), "C-2", apply))
+    with pytest.raises(FAILURES):
+        m.stg_cases.collect()

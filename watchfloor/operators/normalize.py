@@ -118,9 +118,13 @@ def normalize_cases(raw_cases: DataFrame) -> DataFrame:
         .when(severity_id == 6, "critical")
         .otherwise("medium")
     )
-    outcome = F.when(state_id.isNotNull() & (state_id != 9), _null("string")).otherwise(
-        F.when(status_id.isin(2, 4), TRUE_POSITIVE)
-        .when(status_id == 1, FALSE_POSITIVE)
+    # status_id is tested in the first condition, which every row evaluates, so a
+    # status_id that does not cast fails the job even for cases without an outcome.
+    no_outcome = state_id.isNotNull() & (state_id != 9)
+    outcome = (
+        F.when(status_id.isin(2, 4) & ~no_outcome, TRUE_POSITIVE)
+        .when((status_id == 1) & ~no_outcome, FALSE_POSITIVE)
+        .when(no_outcome, _null("string"))
         .otherwise(UNDETERMINED)
     )
     return _parsed_cases(raw_cases).select(
