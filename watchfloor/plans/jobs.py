@@ -25,9 +25,10 @@ from watchfloor.streaming import deliveries, snapshot
 def _model(spark: SparkSession, root: str, staged: bool = False, **options) -> SocModel:
     """The table model over ``root``; ``staged`` writes the staging tables once for queries combining facts."""
     configure(spark)
-    if staged:
-        options["stage_folder"] = job_folder(spark, "staging")
-    return SocModel.from_folder(spark, root, **options)
+    if not staged:
+        return SocModel.from_folder(spark, root, **options)
+    model = SocModel.from_folder(spark, root, stage_folder=job_folder(spark, "staging"), **options)
+    return model.stage("stg_cases", "stg_alerts", "stg_runs", "stg_systems")
 
 
 def _raw(spark: SparkSession, root: str, table: str) -> DataFrame:

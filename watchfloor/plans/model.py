@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -193,6 +194,12 @@ class SocModel:
     def alert_reviews_by_shift(self) -> DataFrame:
         return kpis.alert_reviews_by_shift(self.fact_alerts)
 
+    def stage(self, *names: str) -> "SocModel":
+        """Build the named tables now, concurrently (staging tables are written once when staged)."""
+        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
+            list(pool.map(lambda name: getattr(self, name), names))
+        return self
+
     def table(self, name: str) -> DataFrame:
         """A derived table by name."""
         if name not in DERIVED_TABLES:

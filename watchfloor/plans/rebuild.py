@@ -9,7 +9,8 @@ becomes visible only when every write has succeeded.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,27 +24,44 @@ from watchfloor.sources.store import VersionedStore
 RAW_TABLES = list(schemas.RAW_SCHEMAS)
 
 
+def write_concurrently(store: VersionedStore, version: str,
+                       tables: Mapping[str, Callable[[], DataFrame]], partitioned: Mapping[str, tuple] = {}) -> dict:
+    """Write independent tables of one version as concurrent Spark jobs; returns them read back.
+
+    Each table is built and written by its own job, submitted from its own
+    thread, so small jobs share the cluster instead of queueing behind each
+    other.  Any failure is raised after the others finish.
+    """
+    def write(name: str) -> DataFrame:
+        return store.write(version, name, tables[name](), partitioned.get(name, ()))
+
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(write, name) for name in tables}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _build_derived(store: VersionedStore, version: str, raw: Mapping[str, DataFrame],
                    tenant_scoped: bool = False) -> None:
-    def put(name: str, df: DataFrame, partition_by=()) -> DataFrame:
-        return store.write(version, name, df, partition_by)
-
-    stg_cases = put("stg_cases", normalize.normalize_cases(raw[schemas.CASES_TABLE]))
-    stg_alerts = put("stg_alerts", normalize.normalize_alerts(raw[schemas.ALERTS_TABLE]))
-    stg_runs = put("stg_runs", normalize.normalize_runs(raw[schemas.RUNS_TABLE]))
-    stg_systems = put("stg_systems", normalize.normalize_systems(raw[schemas.SYSTEMS_TABLE]))
-    put("stg_case_alert_links", correlate.case_alert_links(stg_cases))
-    fact_incidents = put("fact_incidents", facts.fact_incidents(stg_cases, stg_alerts, stg_runs))
-    fact_alerts = put(
-        "fact_alerts",
-        facts.fact_alerts(stg_alerts, stg_systems, stg_cases, tenant_scoped),
-        partition_by=("metric_month",),
-    )
-    put("fact_automation_runs", facts.fact_automation_runs(stg_runs, fact_incidents))
-    fact_systems = put("fact_customer_systems", facts.fact_customer_systems(stg_systems))
-    put("kpi_monthly", kpis.kpi_monthly(fact_incidents, fact_alerts, fact_systems))
-    put("alert_volume_by_source_monthly", kpis.alert_volume_by_source(fact_alerts))
-    put("alert_reviews_by_shift", kpis.alert_reviews_by_shift(fact_alerts))
+    staged = write_concurrently(store, version, {
+        "stg_cases": lambda: normalize.normalize_cases(raw[schemas.CASES_TABLE]),
+        "stg_alerts": lambda: normalize.normalize_alerts(raw[schemas.ALERTS_TABLE]),
+        "stg_runs": lambda: normalize.normalize_runs(raw[schemas.RUNS_TABLE]),
+        "stg_systems": lambda: normalize.normalize_systems(raw[schemas.SYSTEMS_TABLE]),
+    })
+    cases, alerts, runs, systems = (staged[n] for n in ("stg_cases", "stg_alerts", "stg_runs", "stg_systems"))
+    built = write_concurrently(store, version, {
+        "stg_case_alert_links": lambda: correlate.case_alert_links(cases),
+        "fact_incidents": lambda: facts.fact_incidents(cases, alerts, runs),
+        "fact_alerts": lambda: facts.fact_alerts(alerts, systems, cases, tenant_scoped),
+        "fact_customer_systems": lambda: facts.fact_customer_systems(systems),
+    }, partitioned={"fact_alerts": ("metric_month",)})
+    incidents, alert_facts, system_facts = (built[n] for n in ("fact_incidents", "fact_alerts", "fact_customer_systems"))
+    write_concurrently(store, version, {
+        "fact_automation_runs": lambda: facts.fact_automation_runs(runs, incidents),
+        "kpi_monthly": lambda: kpis.kpi_monthly(incidents, alert_facts, system_facts),
+        "alert_volume_by_source_monthly": lambda: kpis.alert_volume_by_source(alert_facts),
+        "alert_reviews_by_shift": lambda: kpis.alert_reviews_by_shift(alert_facts),
+    })
 
 
 def rebuild_analytics(spark: SparkSession, raw: Mapping[str, DataFrame], out: str,
@@ -60,6 +78,10 @@ def rebuild_analytics(spark: SparkSession, raw: Mapping[str, DataFrame], out: st
     return store.publish(version, DERIVED_TABLES)
 
 
+def _stamped(feeds: Mapping[str, DataFrame], table: str, extracted_at: Column) -> Callable[[], DataFrame]:
+    return lambda: stamped_feed(feeds[table], table, extracted_at)
+
+
 def validate_feeds(feeds: Mapping[str, DataFrame]) -> None:
     """Raise ``RawContractError`` if any feed breaks the raw contract."""
     violations = raw_violations(feeds)
@@ -78,8 +100,7 @@ def land_raw_feeds(spark: SparkSession, feeds: Mapping[str, DataFrame], extracte
     validate_feeds(feeds)
     store = VersionedStore(spark, out)
     version = store.new_version()
-    for table in RAW_TABLES:
-        store.write(version, table, stamped_feed(feeds[table], table, extracted_at))
+    write_concurrently(store, version, {t: _stamped(feeds, t, extracted_at) for t in RAW_TABLES})
     store.publish(version, RAW_TABLES)
     return landed_rows({t: store.read(t, version) for t in RAW_TABLES}, F.col("extracted_at"))
 
@@ -96,7 +117,7 @@ def ingest_and_rebuild(spark: SparkSession, feeds: Mapping[str, DataFrame], extr
     validate_feeds(feeds)
     store = VersionedStore(spark, out)
     version = store.new_version()
-    landed = {t: store.write(version, t, stamped_feed(feeds[t], t, extracted_at)) for t in RAW_TABLES}
+    landed = write_concurrently(store, version, {t: _stamped(feeds, t, extracted_at) for t in RAW_TABLES})
     _build_derived(store, version, landed)
     store.publish(version, RAW_TABLES + DERIVED_TABLES)
     return store.read("kpi_monthly", version)
