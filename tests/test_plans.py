@@ -61,3 +61,15 @@ def test_rollups_aggregate_partially_before_shuffle(model):
 def test_scorecard_of_filtered_months(model):
     card = serving.scorecard(model.kpi_monthly, dt.date(2026, 1, 1), dt.date(2026, 1, 31), ["nobody"]).first()
     assert card["incidents"] == 0 and card["false_positive_rate"] is None
+
+
+@pytest.mark.parametrize("table, condition", [("stg_cases", "source_alert_ref IS NOT NULL"),
+                                              ("stg_alerts", "hostname IS NOT NULL AND event_at IS NOT NULL")])
+def test_filters_on_parsed_fields_do_not_parse_twice(model, table, condition):
+    text = plan(model.table(table).where(condition))
+    assert text.count("from_json") == (3 if table == "stg_alerts" else 1)
+
+
+def test_joins_on_parsed_keys_parse_once(model):
+    text = plan(model.fact_alerts)
+    assert text.count("from_json(") == 5  # three alert vendors, the case and the system payloads

@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: strict JSON and UTC calendar math."""
 
-from watchfloor.functions.json import is_json_object, is_well_formed_json, parse_strict
+from watchfloor.functions.json import is_json_object, is_well_formed_json, parse_once, parse_strict
 from watchfloor.functions.time import (
     day_cutoff,
     from_epoch_millis,
@@ -30,6 +30,7 @@ __all__ = [
     "minutes_between",
     "month_cutoff",
     "month_start",
+    "parse_once",
     "parse_strict",
     "seconds_between",
     "shift_name",

@@ -8,7 +8,7 @@ explicitly on empty text, which ``from_json`` would otherwise map to NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,3 +40,16 @@ def is_json_object(text: Column) -> Column:
     """True when non-NULL text holds one well-formed JSON object."""
     # A well-formed value whose first non-blank character opens an object.
     return is_well_formed_json(text) & text.rlike(r"^\s*\{")
+
+
+def parse_once(df: DataFrame, keep: list[str], parsed: dict[str, Column]) -> DataFrame:
+    """``keep`` columns plus parsed JSON structs, with every parser evaluated once per row.
+
+    The structs come out of a one-row generator (``inline`` of a one-element
+    array).  Catalyst does not push filters on generated columns below the
+    generator, so a later filter on a parsed field - including the non-NULL
+    filters it infers for join keys - cannot copy the parser into the scan
+    and run it a second time.  Every input row yields exactly one output row.
+    """
+    structs = F.struct(*[column.alias(name) for name, column in parsed.items()])
+    return df.select(*keep, F.inline(F.array(structs)))

@@ -1,10 +1,10 @@
 """Normalisation: raw JSON envelopes into typed staging tables.
 
 Each function is one projection over its raw table: no shuffle, no Python
-evaluation.  Payloads are parsed once, in their own ``select``, into a struct
-holding only the fields the pipeline reads; the typed columns are derived from
-that struct in a second ``select`` (Catalyst keeps the parse shared because
-the struct is referenced many times).
+evaluation.  Payloads are parsed once per row into a struct holding only the
+fields the pipeline reads (``parse_once``), and the typed columns are derived
+from that struct, so neither many derived columns nor filters on them make
+Spark parse a payload twice.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from watchfloor.functions import (
     from_epoch_seconds,
     from_iso_instant,
     from_utc_wallclock,
+    parse_once,
     parse_strict,
 )
 
@@ -70,10 +71,10 @@ def _close_principal(history: Column) -> Column:
 
 
 def _parsed_cases(raw_cases: DataFrame) -> DataFrame:
-    return raw_cases.select(
-        "source_case_id",
-        "tenant_id",
-        parse_strict(F.col("payload"), schemas.CASE_PAYLOAD, "case payload").alias("p"),
+    return parse_once(
+        raw_cases,
+        ["source_case_id", "tenant_id"],
+        {"p": parse_strict(F.col("payload"), schemas.CASE_PAYLOAD, "case payload")},
     )
 
 
@@ -214,11 +215,10 @@ def _vendor_kind(product: Column) -> Column:
 def _single_vendor(raw_alerts: DataFrame, kind: str) -> DataFrame:
     schema, columns = _VENDORS[kind]
     rows = raw_alerts.where(_vendor_kind(F.col("source_product")) == kind)
-    parsed = rows.select(
-        "source_alert_id",
-        "tenant_id",
-        "source_product",
-        parse_strict(F.col("payload"), schema, f"{kind} alert payload").alias("v"),
+    parsed = parse_once(
+        rows,
+        ["source_alert_id", "tenant_id", "source_product"],
+        {"v": parse_strict(F.col("payload"), schema, f"{kind} alert payload")},
     )
     exprs = columns(F.col("v"))
     return parsed.select(
@@ -267,15 +267,14 @@ def normalize_alerts(raw_alerts: DataFrame) -> DataFrame:
     fails another vendor's row.
     """
     kind = _vendor_kind(F.col("source_product"))
-    parsed = raw_alerts.select(
-        "source_alert_id",
-        "tenant_id",
-        "source_product",
-        kind.alias("kind"),
-        *[
-            F.when(kind == name, parse_strict(F.col("payload"), schema, f"{name} alert payload")).alias(name)
+    typed = raw_alerts.select("source_alert_id", "tenant_id", "source_product", "payload", kind.alias("kind"))
+    parsed = parse_once(
+        typed,
+        ["source_alert_id", "tenant_id", "source_product", "kind"],
+        {
+            name: F.when(F.col("kind") == name, parse_strict(F.col("payload"), schema, f"{name} alert payload"))
             for name, (schema, _) in _VENDORS.items()
-        ],
+        },
     )
     per_vendor = {name: columns(F.col(name)) for name, (_, columns) in _VENDORS.items()}
 
@@ -301,16 +300,15 @@ def normalize_runs(raw_runs: DataFrame) -> DataFrame:
     alert and case come from ``execution_argument``, a JSON object stored as
     text; malformed argument text fails the job.
     """
-    parsed = raw_runs.select(
-        "source_run_id",
-        "tenant_id",
-        parse_strict(F.col("payload"), schemas.RUN_PAYLOAD, "run payload").alias("p"),
+    parsed = parse_once(
+        raw_runs,
+        ["source_run_id", "tenant_id"],
+        {"p": parse_strict(F.col("payload"), schemas.RUN_PAYLOAD, "run payload")},
     )
-    with_argument = parsed.select(
-        "source_run_id",
-        "tenant_id",
-        "p",
-        parse_strict(F.col("p.execution_argument"), schemas.RUN_ARGUMENT, "run execution_argument").alias("arg"),
+    with_argument = parse_once(
+        parsed,
+        ["source_run_id", "tenant_id", "p"],
+        {"arg": parse_strict(F.col("p.execution_argument"), schemas.RUN_ARGUMENT, "run execution_argument")},
     )
     p = F.col("p")
     return with_argument.select(
@@ -335,10 +333,10 @@ def normalize_systems(raw_systems: DataFrame) -> DataFrame:
     Records sharing a hostname and intervals ending before they start are kept
     as they are.
     """
-    parsed = raw_systems.select(
-        "system_id",
-        "tenant_id",
-        parse_strict(F.col("payload"), schemas.SYSTEM_PAYLOAD, "system payload").alias("p"),
+    parsed = parse_once(
+        raw_systems,
+        ["system_id", "tenant_id"],
+        {"p": parse_strict(F.col("payload"), schemas.SYSTEM_PAYLOAD, "system payload")},
     )
     p = F.col("p")
     return parsed.select(
