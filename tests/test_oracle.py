@@ -74,6 +74,8 @@ CASES = [
     ("mttd_mttr_percentiles_monthly", jobs.mttd_mttr_percentiles_monthly, analytics_sql.MTTD_MTTR_PERCENTILES_MONTHLY_SQL),
     ("analyst_review_latency", jobs.analyst_review_latency, analytics_sql.ANALYST_REVIEW_LATENCY_SQL),
     ("automation_success_by_workflow", jobs.automation_success_by_workflow, analytics_sql.AUTOMATION_SUCCESS_BY_WORKFLOW_SQL),
+    ("case_reopen_monthly", jobs.case_reopen_monthly, analytics_sql.CASE_REOPEN_MONTHLY_SQL),
+    ("cross_tenant_alerts", jobs.cross_tenant_alerts, analytics_sql.CROSS_TENANT_ALERTS_SQL),
 ]
 
 # Results whose row order is part of the answer.

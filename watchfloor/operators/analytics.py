@@ -293,3 +293,47 @@ def incident_clusters(stg_cases: DataFrame, stg_alerts: DataFrame, stg_systems:
     return labels.join(sizes, "label").select(
         "source_case_id", F.col("label").alias("cluster_id"), "cluster_size"
     )
+
+
+def case_reopen_monthly(history_bounds: DataFrame) -> DataFrame:
+    """Reopened cases per tenant and UTC month of the latest opening.
+
+    ``history_bounds`` holds each case's first closing and latest opening
+    and closing.  A case was reopened when its latest opening follows its
+    first closing; it is still reopened when that opening also follows its
+    latest closing (its MTTR is negative).  reopen_rate divides reopened
+    cases by cases with any closing, NULL when there are none.
+    """
+    opened, first_closed, closed = F.col("opened_at"), F.col("first_closed_at"), F.col("closed_at")
+    grouped = history_bounds.groupBy(utc_month(opened).alias("metric_month"), "tenant_id").agg(
+        F.count(F.lit(1)).alias("cases"),
+        F.count_if(closed.isNotNull()).alias("closed_cases"),
+        F.count_if(opened > first_closed).alias("reopened_cases"),
+        F.count_if(opened > closed).alias("still_reopened_cases"),
+    )
+    return grouped.select(
+        "metric_month", "tenant_id", "cases", "closed_cases", "reopened_cases",
+        ratio(F.col("reopened_cases"), F.col("closed_cases")).alias("reopen_rate"),
+        "still_reopened_cases",
+    )
+
+
+def cross_tenant_alerts(stg_alerts: DataFrame, stg_systems: DataFrame) -> DataFrame:
+    """Alerts whose hostname resolves to a monitored system of another tenant.
+
+    Per UTC event month, alert tenant and system tenant: the distinct alerts
+    and systems involved.  These are the rows the tenant-blind correlation
+    attributes across customers, and that ``tenant_scoped`` correlation
+    leaves unresolved.
+    """
+    alerts = stg_alerts.where(F.col("hostname").isNotNull()).select(
+        "source_alert_id", "tenant_id", "hostname", utc_month(F.col("event_at")).alias("metric_month")
+    )
+    systems = stg_systems.where(F.col("hostname").isNotNull()).select(
+        "hostname", "system_id", F.col("tenant_id").alias("system_tenant_id")
+    )
+    crossed = alerts.join(systems, "hostname").where(F.col("tenant_id") != F.col("system_tenant_id"))
+    return crossed.groupBy("metric_month", "tenant_id", "system_tenant_id").agg(
+        F.countDistinct("source_alert_id").alias("alert_count"),
+        F.countDistinct("system_id").alias("system_count"),
+    )

@@ -184,3 +184,38 @@ FROM fact_runs
 """,
     dict(PUBLISHED_VIEWS, stg_runs=STAGING_VIEWS["stg_runs"], fact_runs=_FACT_RUNS),
 )
+
+CASE_REOPEN_MONTHLY_SQL = """
+WITH entries AS (
+    SELECT source_case_id, CAST(k AS DECIMAL(20,6)) AS at_seconds,
+           json_extract_string(payload, '$.modification_history."' || k || '".action') AS action
+    FROM dfir_iris_cases, unnest(json_keys(payload, '$.modification_history')) AS t(k)
+),
+bounds AS (
+    SELECT c.source_case_id, c.tenant_id,
+           min(e.at_seconds) FILTER (WHERE e.action = 'case closed') AS first_closed,
+           max(e.at_seconds) FILTER (WHERE e.action = 'case opened') AS opened,
+           max(e.at_seconds) FILTER (WHERE e.action = 'case closed') AS closed
+    FROM dfir_iris_cases c LEFT JOIN entries e USING (source_case_id)
+    GROUP BY 1, 2
+)
+SELECT CAST(date_trunc('month', make_timestamp(CAST(opened * 1000000 AS BIGINT))) AS DATE) AS metric_month, tenant_id,
+       count(*) AS cases,
+       count(closed) AS closed_cases,
+       count(*) FILTER (WHERE opened > first_closed) AS reopened_cases,
+       CASE WHEN count(closed) = 0 THEN NULL
+            ELSE CAST(count(*) FILTER (WHERE opened > first_closed) AS DOUBLE) / count(closed) END AS reopen_rate,
+       count(*) FILTER (WHERE opened > closed) AS still_reopened_cases
+FROM bounds GROUP BY 1, 2
+"""
+
+CROSS_TENANT_ALERTS_SQL = with_views(
+    """
+SELECT CAST(date_trunc('month', a.event_at) AS DATE) AS metric_month, a.tenant_id, s.tenant_id AS system_tenant_id,
+       count(DISTINCT a.source_alert_id) AS alert_count, count(DISTINCT s.system_id) AS system_count
+FROM stg_alerts a JOIN stg_systems s ON s.hostname = a.hostname
+WHERE a.tenant_id <> s.tenant_id
+GROUP BY 1, 2, 3
+""",
+    STAGING_VIEWS,
+)

@@ -64,6 +64,12 @@ def _history_instant(history: Column, action: str) -> Column:
     return F.timestamp_seconds(seconds)
 
 
+def _history_first(history: Column, action: str) -> Column:
+    """Instant of the numerically smallest history key whose action is ``action``."""
+    entries = F.filter(F.map_entries(history), lambda e: e["value"]["action"] == F.lit(action))
+    return F.timestamp_seconds(F.array_min(F.transform(entries, lambda e: e["key"].cast("decimal(20,6)"))))
+
+
 def _close_principal(history: Column) -> Column:
     """Greatest user (binary order) over all closing entries of the history."""
     closings = F.filter(F.map_entries(history), lambda e: e["value"]["action"] == F.lit(CASE_CLOSED))
@@ -98,6 +104,22 @@ def case_lifecycle(raw_cases: DataFrame) -> DataFrame:
     )
 
 
+def case_history_bounds(raw_cases: DataFrame) -> DataFrame:
+    """First closing, latest opening and latest closing of each case's history, with its tenant.
+
+    A case whose latest opening comes after its first closing was reopened;
+    one whose latest opening comes after its latest closing is open again.
+    """
+    history = F.col("p.modification_history")
+    return _parsed_cases(raw_cases).select(
+        "source_case_id",
+        "tenant_id",
+        _history_first(history, CASE_CLOSED).alias("first_closed_at"),
+        _history_instant(history, CASE_OPENED).alias("opened_at"),
+        _history_instant(history, CASE_CLOSED).alias("closed_at"),
+    )
+
+
 def normalize_cases(raw_cases: DataFrame) -> DataFrame:
     """``stg_cases``: one typed row per raw case.
 

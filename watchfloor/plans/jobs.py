@@ -497,3 +497,14 @@ def analyst_review_latency(spark: SparkSession, root: str) -> DataFrame:
 def automation_success_by_workflow(spark: SparkSession, root: str) -> DataFrame:
     """Automation health per workflow and month."""
     return analytics.automation_success_by_workflow(_model(spark, root, staged=True).fact_automation_runs)
+
+
+def case_reopen_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Reopened cases per tenant and month of the latest opening."""
+    return analytics.case_reopen_monthly(normalize.case_history_bounds(_raw(spark, root, schemas.CASES_TABLE)))
+
+
+def cross_tenant_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts resolving to another tenant's monitored system, per month and tenant pair."""
+    m = _model(spark, root)
+    return analytics.cross_tenant_alerts(m.stg_alerts, m.stg_systems)

@@ -14,7 +14,8 @@ from pyspark.sql import SparkSession
 #    is well-formed and keeps its last value.
 #  - AQE with skew-join splitting: a single hot hostname or alert id can hold a
 #    large share of rows; AQE splits such partitions at run time and turns
-#    joins whose side turns out small into broadcast joins after measuring it.
+#    joins whose side turns out small into broadcast joins after measuring it;
+#    splitting is forced even where it costs an extra shuffle.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
@@ -23,6 +24,7 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
