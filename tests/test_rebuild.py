@@ -100,3 +100,14 @@ def test_read_raw_rejects_changed_shape(spark):
             read_raw(spark, f"{root}/{name}", "siem_alerts")
     alerts.withColumn("extra", F.lit(1)).write.parquet(f"{root}/extra")
     assert read_raw(spark, f"{root}/extra", "siem_alerts").columns == alerts.columns
+
+
+def test_lookup_raw_by_list_and_by_frame(spark):
+    from watchfloor.sources.raw import lookup_raw
+
+    raw = golden_feeds(spark)["siem_alerts"]
+    by_list = lookup_raw(raw, ["A-2", "A-2", "a-1", "A-1 ", "missing"])
+    assert [r["source_alert_id"] for r in by_list.collect()] == ["A-2"]
+    ids = spark.createDataFrame([("A-1",), ("A-1",), ("A-3",)], "id string")
+    assert sorted(r["source_alert_id"] for r in lookup_raw(raw, ids).collect()) == ["A-1", "A-3"]
+    assert lookup_raw(raw, ids).columns == raw.columns

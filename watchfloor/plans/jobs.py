@@ -246,8 +246,7 @@ def lookup_raw_alerts(spark: SparkSession, root: str) -> DataFrame:
     escalation however many there are.
     """
     m = _model(spark, root)
-    wanted = m.stg_case_alert_links.select("source_alert_id")
-    return m.raw_alerts.join(wanted, "source_alert_id", "left_semi")
+    return raw_sources.lookup_raw(m.raw_alerts, m.stg_case_alert_links.select("source_alert_id"))
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:

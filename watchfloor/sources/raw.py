@@ -163,12 +163,16 @@ def stamped_feed(rows: DataFrame, table: str, extracted_at: Column) -> DataFrame
     return rows.select(*[extracted_at.cast("timestamp").alias(n) if n == "extracted_at" else F.col(n) for n in names])
 
 
-def lookup_raw(raw: DataFrame, ids: Iterable[str], id_column: str | None = None) -> DataFrame:
+def lookup_raw(raw: DataFrame, ids: Iterable[str] | DataFrame, id_column: str | None = None) -> DataFrame:
     """Raw records whose id equals one of ``ids`` exactly, payload included.
 
-    Repeating an id in the list does not repeat the row.  The id list is a
-    literal set pushed into the scan as an IN filter.
+    ``ids`` is either a short list of ids, pushed into the scan as an IN
+    filter, or a DataFrame whose first column holds the ids, matched with a
+    semi join so that any number of ids works.  Repeating an id does not
+    repeat the row; ids compare exactly (case and white space matter).
     """
-    wanted = sorted(set(ids))
     column = id_column or raw.columns[0]
-    return raw.where(F.col(column).isin(wanted))
+    if isinstance(ids, DataFrame):
+        wanted = ids.select(F.col(ids.columns[0]).alias(column))
+        return raw.join(wanted, column, "left_semi")
+    return raw.where(F.col(column).isin(sorted(set(ids))))
