@@ -111,3 +111,31 @@ def test_lookup_raw_by_list_and_by_frame(spark):
     ids = spark.createDataFrame([("A-1",), ("A-1",), ("A-3",)], "id string")
     assert sorted(r["source_alert_id"] for r in lookup_raw(raw, ids).collect()) == ["A-1", "A-3"]
     assert lookup_raw(raw, ids).columns == raw.columns
+
+
+def test_refresh_after_merge_equals_full_rebuild_and_shares_unchanged_tables(spark, out):
+    from watchfloor.sources.raw import read_deliveries
+    from watchfloor.streaming.deliveries import valid_deliveries
+    from watchfloor.streaming.snapshot import upsert_alert_snapshot
+
+    root = data_dir("odd")
+    feeds = read_feeds(spark, root)
+    rebuild.rebuild_analytics(spark, feeds, out)
+    store = VersionedStore(spark, out)
+    before = store.current_version()
+    polls = valid_deliveries(read_deliveries(spark, root))
+    merged = upsert_alert_snapshot(feeds["siem_alerts"], polls)
+    refreshed = rebuild.refresh_after_alert_merge(spark, out, merged, polls.select("source_alert_id"))
+    after = store.current_version()
+    full_out = out + "-full"
+    rebuild.rebuild_analytics(spark, dict(feeds, siem_alerts=merged), full_out)
+    full = VersionedStore(spark, full_out)
+    for table in DERIVED_TABLES:
+        a, b = store.read(table, after), full.read(table)
+        if "runtime_interval" in a.columns:
+            a, b = a.drop("runtime_interval"), b.drop("runtime_interval")
+        assert sorted(map(tuple, a.collect()), key=repr) == sorted(map(tuple, b.collect()), key=repr), table
+    assert refreshed.count() == full.read("kpi_monthly").count()
+    locations = {r["table_name"]: r["location"] for r in store._manifest().where(F.col("version") == after).collect()}
+    assert locations["stg_cases"].endswith(f"{before}/stg_cases")
+    assert locations["stg_alerts"].endswith(f"{after}/stg_alerts")

@@ -414,16 +414,14 @@ def upsert_alert_snapshot(spark: SparkSession, root: str) -> DataFrame:
 
 
 def incremental_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the deliveries, rebuild and publish all derived tables; the refreshed monthly KPIs."""
+    """Publish the tables, merge the deliveries, refresh re-parsing only merged alerts; the new KPIs."""
     configure(spark)
     feeds = raw_sources.read_feeds(spark, root)
-    feeds[schemas.ALERTS_TABLE] = snapshot.upsert_alert_snapshot(
-        feeds[schemas.ALERTS_TABLE],
-        deliveries.valid_deliveries(raw_sources.read_deliveries(spark, root)),
-    )
     out = job_folder(spark, "incremental_kpi_refresh")
     rebuild.rebuild_analytics(spark, feeds, out)
-    return VersionedStore(spark, out).read("kpi_monthly")
+    polls = deliveries.valid_deliveries(raw_sources.read_deliveries(spark, root))
+    merged = snapshot.upsert_alert_snapshot(feeds[schemas.ALERTS_TABLE], polls)
+    return rebuild.refresh_after_alert_merge(spark, out, merged, polls.select("source_alert_id"))
 
 
 # --------------------------------------------------------------- analytics

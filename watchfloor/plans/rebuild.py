@@ -40,21 +40,26 @@ def write_concurrently(store: VersionedStore, version: str,
         return {name: future.result() for name, future in futures.items()}
 
 
-def _build_derived(store: VersionedStore, version: str, raw: Mapping[str, DataFrame],
-                   tenant_scoped: bool = False) -> None:
-    staged = write_concurrently(store, version, {
+def _build_staging(store: VersionedStore, version: str, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    return write_concurrently(store, version, {
         "stg_cases": lambda: normalize.normalize_cases(raw[schemas.CASES_TABLE]),
         "stg_alerts": lambda: normalize.normalize_alerts(raw[schemas.ALERTS_TABLE]),
         "stg_runs": lambda: normalize.normalize_runs(raw[schemas.RUNS_TABLE]),
         "stg_systems": lambda: normalize.normalize_systems(raw[schemas.SYSTEMS_TABLE]),
     })
+
+
+def _build_from_staging(store: VersionedStore, version: str, staged: Mapping[str, DataFrame],
+                        tenant_scoped: bool = False, links_written: bool = False) -> None:
     cases, alerts, runs, systems = (staged[n] for n in ("stg_cases", "stg_alerts", "stg_runs", "stg_systems"))
-    built = write_concurrently(store, version, {
-        "stg_case_alert_links": lambda: correlate.case_alert_links(cases),
+    layer = {
         "fact_incidents": lambda: facts.fact_incidents(cases, alerts, runs),
         "fact_alerts": lambda: facts.fact_alerts(alerts, systems, cases, tenant_scoped),
         "fact_customer_systems": lambda: facts.fact_customer_systems(systems),
-    }, partitioned={"fact_alerts": ("metric_month",)})
+    }
+    if not links_written:
+        layer["stg_case_alert_links"] = lambda: correlate.case_alert_links(cases)
+    built = write_concurrently(store, version, layer, partitioned={"fact_alerts": ("metric_month",)})
     incidents, alert_facts, system_facts = (built[n] for n in ("fact_incidents", "fact_alerts", "fact_customer_systems"))
     write_concurrently(store, version, {
         "fact_automation_runs": lambda: facts.fact_automation_runs(runs, incidents),
@@ -64,6 +69,11 @@ def _build_derived(store: VersionedStore, version: str, raw: Mapping[str, DataFr
     })
 
 
+def _build_derived(store: VersionedStore, version: str, raw: Mapping[str, DataFrame],
+                   tenant_scoped: bool = False) -> None:
+    _build_from_staging(store, version, _build_staging(store, version, raw), tenant_scoped)
+
+
 def rebuild_analytics(spark: SparkSession, raw: Mapping[str, DataFrame], out: str,
                       tenant_scoped: bool = False) -> DataFrame:
     """Materialise the twelve derived tables into a new version under ``out`` and publish it.
@@ -123,6 +133,33 @@ def ingest_and_rebuild(spark: SparkSession, feeds: Mapping[str, DataFrame], extr
     return store.read("kpi_monthly", version)
 
 
+def refresh_after_alert_merge(spark: SparkSession, out: str, merged_alerts: DataFrame,
+                              changed_alert_ids: DataFrame) -> DataFrame:
+    """Publish derived tables for a merged alert snapshot, re-parsing only the changed alerts.
+
+    The current version's staging rows are reused: alerts whose id is not in
+    ``changed_alert_ids`` keep their stored typed row, the changed ones are
+    normalised again from ``merged_alerts``, and the case, run and system
+    staging tables (and the case links) are shared with the previous version
+    without being rewritten.  Facts and rollups are then rebuilt from staging
+    and everything is published together, so the result equals a full
+    rebuild over the merged snapshot.  Returns the new ``kpi_monthly``.
+    """
+    store = VersionedStore(spark, out)
+    previous = store.current_version()
+    version = store.new_version()
+    changed = changed_alert_ids.select(changed_alert_ids.columns[0]).toDF("source_alert_id").distinct()
+    kept = store.read("stg_alerts", previous).join(changed, "source_alert_id", "left_anti")
+    renewed = normalize.normalize_alerts(merged_alerts.join(changed, "source_alert_id", "left_semi"))
+    stg_alerts = store.write(version, "stg_alerts", kept.unionByName(renewed))
+    unchanged = ["stg_cases", "stg_runs", "stg_systems", "stg_case_alert_links"]
+    staged = {t: store.read(t, previous) for t in unchanged}
+    staged["stg_alerts"] = stg_alerts
+    _build_from_staging(store, version, staged, links_written=True)
+    store.publish(version, DERIVED_TABLES, shared_from=previous, shared=unchanged)
+    return store.read("kpi_monthly", version)
+
+
 def register_views(spark: SparkSession, store: VersionedStore, version: str | None = None) -> DataFrame:
     """Register the seven published tables as temporary views; returns their names.
 

@@ -7,7 +7,9 @@ Spark's commit protocol, so a half-written manifest file never becomes
 visible).  Readers take the newest version listed in the manifest, so they
 see either the complete previous set or the complete new one, never a mix,
 and a stopped or failed run leaves the previous version readable.  Versions
-are never rewritten in place; nothing is deleted.
+are never rewritten in place; nothing is deleted.  A version may share an
+unchanged table with an earlier one: the manifest records where each
+table's files are.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ MANIFEST_SCHEMA = T.StructType(
         T.StructField("row_count", T.LongType()),
         T.StructField("position", T.IntegerType()),
         T.StructField("schema_json", T.StringType()),
+        T.StructField("location", T.StringType()),
     ]
 )
 
@@ -78,15 +81,29 @@ class VersionedStore:
         # schema restores the table's own column order and types.
         return self.spark.read.schema(schema).parquet(self.path(version, table)).select(*schema.fieldNames())
 
-    def publish(self, version: str, tables: Iterable[str]) -> DataFrame:
-        """Make ``version`` current; returns (table_name, row_count) per table in order."""
+    def publish(self, version: str, tables: Iterable[str], shared_from: str | None = None,
+                shared: Iterable[str] = ()) -> DataFrame:
+        """Make ``version`` current; returns (table_name, row_count) per table in order.
+
+        Tables named in ``shared`` are not rewritten: the new version refers
+        to their stored files in version ``shared_from``.
+        """
+        shared = set(shared)
+        previous = {}
+        if shared:
+            for row in self._manifest().where(F.col("version") == shared_from).collect():
+                previous[row["table_name"]] = row
         rows = []
         for position, table in enumerate(tables):
+            if table in shared:
+                old = previous[table]
+                rows.append((version, table, old["row_count"], position, old["schema_json"], old["location"]))
+                continue
             schema = self._schemas.get((version, table)) or self.spark.read.parquet(self.path(version, table)).schema
             count = self._counts.get((version, table))
             if count is None:
                 count = self.spark.read.schema(schema).parquet(self.path(version, table)).count()
-            rows.append((version, table, count, position, schema.json()))
+            rows.append((version, table, count, position, schema.json(), self.path(version, table)))
         manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
         manifest.coalesce(1).write.mode("append").parquet(self.manifest_path)
         return manifest.orderBy("position").select("table_name", "row_count")
@@ -115,7 +132,9 @@ class VersionedStore:
         """A table of a published version (default: the current one)."""
         version = version or self.current_version()
         manifest = self._manifest()
-        found = manifest.where((F.col("version") == version) & (F.col("table_name") == table)).select("schema_json").first()
+        found = manifest.where((F.col("version") == version) & (F.col("table_name") == table)).select(
+            "schema_json", "location").first()
         if found is None:
             raise NoPublishedVersion(f"{self.root}: table {table} in version {version}")
-        return self._read(version, table, T.StructType.fromJson(json.loads(found[0])))
+        schema = T.StructType.fromJson(json.loads(found["schema_json"]))
+        return self.spark.read.schema(schema).parquet(found["location"]).select(*schema.fieldNames())
