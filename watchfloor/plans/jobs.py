@@ -389,7 +389,11 @@ def quarantine_alert_deliveries(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_alert_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Stream the deliveries; distinct alerts per tenant, product and event hour."""
-    return deliveries.stream_hourly_volume(spark, _landing_run(spark, root, "stream_alert_volume_hourly"))
+    configure(spark)
+    tables = deliveries.DeliveryTables(job_folder(spark, "stream_alert_volume_hourly"))
+    stream = deliveries.delivery_stream(spark, root, f"{schemas.DELIVERIES_TABLE}.parquet")
+    deliveries.run_hourly_volume(spark, stream, tables)
+    return deliveries.stream_hourly_volume(spark, tables)
 
 
 def delivery_lag_by_tenant(spark: SparkSession, root: str) -> DataFrame:

@@ -68,7 +68,11 @@ class VersionedStore:
         schema = df.schema
         # Count the rows while writing them, instead of scanning the table again.
         observed = Observation(f"rows_{table}")
-        writer = df.observe(observed, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
+        rows = df.observe(observed, F.count(F.lit(1)).alias("rows"))
+        if partition_by:
+            # AQE sizes the files of each partition value: few files per value, hot values split.
+            rows = rows.hint("rebalance", *partition_by)
+        writer = rows.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(version, table))
