@@ -73,3 +73,41 @@ def test_filters_on_parsed_fields_do_not_parse_twice(model, table, condition):
 def test_joins_on_parsed_keys_parse_once(model):
     text = plan(model.fact_alerts)
     assert text.count("from_json(") == 5  # three alert vendors, the case and the system payloads
+
+
+def test_hot_hostname_join_is_split_by_adaptive_execution(spark):
+    from tests.fixtures import frame, systems_rows
+
+    # Made-up alerts: a third of them on one firewall host, the rest spread over many hosts.
+    rows = []
+    for i in range(3000):
+        host = "hot-fw" if i % 3 == 0 else f"host-{i % 500}"
+        rows.append((f"A-{i}", "t1", "FortiEDR", {"process": "p.exe", "severity": "Low", "firstSeen": "2026-01-20 08:00:00",
+                                                  "handled": False, "classification": "Safe", "deviceName": host}))
+    systems = systems_rows() + [(f"S-{h}", "t1", "FortiEDR", {"hostname": h, "sensor": "FortiEDR",
+                                                              "enrolled_at": "2026-01-01T00:00:00Z", "retired_at": None})
+                                for h in ["hot-fw"] + [f"host-{i}" for i in range(500)]]
+    model = SocModel(frame(spark, "dfir_iris_cases", []), frame(spark, "siem_alerts", rows),
+                     frame(spark, "shuffle_runs", []), frame(spark, "customer_systems", systems))
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        resolved = model.fact_alerts.select("source_alert_id", "system_id")
+        assert len(resolved.collect()) == 3000
+        final = resolved._jdf.queryExecution().executedPlan().toString()
+        assert "isSkew=true" in final or "skew=true" in final
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

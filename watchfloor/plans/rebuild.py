@@ -25,13 +25,16 @@ RAW_TABLES = list(schemas.RAW_SCHEMAS)
 
 
 def write_concurrently(store: VersionedStore, version: str,
-                       tables: Mapping[str, Callable[[], DataFrame]], partitioned: Mapping[str, tuple] = {}) -> dict:
+                       tables: Mapping[str, Callable[[], DataFrame]],
+                       partitioned: Mapping[str, tuple] | None = None) -> dict:
     """Write independent tables of one version as concurrent Spark jobs; returns them read back.
 
     Each table is built and written by its own job, submitted from its own
     thread, so small jobs share the cluster instead of queueing behind each
     other.  Any failure is raised after the others finish.
     """
+    partitioned = partitioned or {}
+
     def write(name: str) -> DataFrame:
         return store.write(version, name, tables[name](), partitioned.get(name, ()))
 
