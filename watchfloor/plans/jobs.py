@@ -16,16 +16,20 @@ from watchfloor import schemas
 from watchfloor.operators import analytics, correlate, fp_model, normalize, quality, serving
 from watchfloor.plans import rebuild
 from watchfloor.plans.model import PUBLISHED_TABLES, STAGING_TABLES, SocModel
-from watchfloor.session import configure, ensure_checkpoint_dir, job_folder
+from watchfloor.session import configure, ensure_checkpoint_dir, has_shared_folder, job_folder
 from watchfloor.sources import raw as raw_sources
 from watchfloor.sources.store import VersionedStore
 from watchfloor.streaming import deliveries, snapshot
 
 
 def _model(spark: SparkSession, root: str, staged: bool = False, **options) -> SocModel:
-    """The table model over ``root``; ``staged`` writes the staging tables once for queries combining facts."""
+    """The table model over ``root``; ``staged`` writes the staging tables once for queries combining facts.
+
+    Staging only saves work; without a shared checkpoint folder the job runs
+    as one lazy plan instead.
+    """
     configure(spark)
-    if not staged:
+    if not staged or not has_shared_folder(spark):
         return SocModel.from_folder(spark, root, **options)
     model = SocModel.from_folder(spark, root, stage_folder=job_folder(spark, "staging"), **options)
     return model.stage("stg_cases", "stg_alerts", "stg_runs", "stg_systems")

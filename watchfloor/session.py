@@ -53,6 +53,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def has_shared_folder(spark: SparkSession) -> bool:
+    """Whether the session names a shared checkpoint folder."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/watchfloor/{job}/{uuid.uuid4().hex}"
