@@ -139,3 +139,15 @@ def test_refresh_after_merge_equals_full_rebuild_and_shares_unchanged_tables(spa
     locations = {r["table_name"]: r["location"] for r in store._manifest().where(F.col("version") == after).collect()}
     assert locations["stg_cases"].endswith(f"{before}/stg_cases")
     assert locations["stg_alerts"].endswith(f"{after}/stg_alerts")
+
+
+def test_feeds_read_from_json_lines_give_the_same_kpis(spark):
+    from watchfloor.plans.model import SocModel
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    parquet = read_feeds(spark, data_dir("sf0.001"))
+    for table, rows in parquet.items():
+        rows.write.json(f"{root}/{table}.jsonl")
+    from_json_lines = SocModel.from_feeds(read_feeds(spark, root, fmt="json")).kpi_monthly
+    from_parquet = SocModel.from_feeds(parquet).kpi_monthly
+    assert sorted(map(tuple, from_json_lines.collect())) == sorted(map(tuple, from_parquet.collect()))

@@ -20,9 +20,12 @@ class RawContractError(ValueError):
     """A feed breaks the raw contract (duplicate id, NULL envelope column, bad JSON)."""
 
 
-def table_path(root: str, table: str) -> str:
-    """Location of a raw table stored as ``<root>/<table>.parquet``."""
-    return f"{root.rstrip('/')}/{table}.parquet"
+FILE_SUFFIXES = {"parquet": "parquet", "json": "jsonl"}
+
+
+def table_path(root: str, table: str, fmt: str = "parquet") -> str:
+    """Location of a raw table stored as ``<root>/<table>.parquet`` (``.jsonl`` for JSON Lines)."""
+    return f"{root.rstrip('/')}/{table}.{FILE_SUFFIXES[fmt]}"
 
 
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
@@ -60,9 +63,9 @@ def _check_schema(stored: T.StructType, declared: T.StructType, table: str) -> N
         raise RawSchemaError(f"{table}: " + "; ".join(problems))
 
 
-def read_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The four landed raw tables under ``root``, keyed by raw table name."""
-    return {table: read_raw(spark, table_path(root, table), table) for table in RAW_SCHEMAS}
+def read_feeds(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """The four landed raw tables under ``root`` (Parquet, or JSON Lines with ``fmt="json"``)."""
+    return {table: read_raw(spark, table_path(root, table, fmt), table, fmt) for table in RAW_SCHEMAS}
 
 
 def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
