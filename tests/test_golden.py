@@ -104,3 +104,12 @@ def test_checks_find_nothing(model):
     checks = {r["check_name"]: r["violations"] for r in quality.invariant_violations(
         model.fact_incidents, model.fact_alerts, model.fact_customer_systems, model.kpi_monthly).collect()}
     assert len(checks) == 7 and all(v == 0 for v in checks.values()), checks
+
+
+def test_sla_breaches_with_default_and_custom_targets(model):
+    from watchfloor.operators import analytics
+
+    default = analytics.sla_breaches_monthly(model.fact_incidents).collect()
+    assert [(r["severity"], r["resolved_incidents"], r["breached_incidents"]) for r in default] == [("critical", 1, 0)]
+    strict = analytics.sla_breaches_monthly(model.fact_incidents, {"critical": 100.0}).first()
+    assert (strict["breached_incidents"], strict["breach_rate"], strict["target_minutes"]) == (1, 1.0, 100.0)

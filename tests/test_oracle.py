@@ -76,6 +76,7 @@ CASES = [
     ("automation_success_by_workflow", jobs.automation_success_by_workflow, analytics_sql.AUTOMATION_SUCCESS_BY_WORKFLOW_SQL),
     ("case_reopen_monthly", jobs.case_reopen_monthly, analytics_sql.CASE_REOPEN_MONTHLY_SQL),
     ("cross_tenant_alerts", jobs.cross_tenant_alerts, analytics_sql.CROSS_TENANT_ALERTS_SQL),
+    ("sla_breaches_monthly", jobs.sla_breaches_monthly, analytics_sql.SLA_BREACHES_MONTHLY_SQL),
 ]
 
 # Results whose row order is part of the answer.

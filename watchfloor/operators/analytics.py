@@ -337,3 +337,35 @@ def cross_tenant_alerts(stg_alerts: DataFrame, stg_systems: DataFrame) -> DataFr
         F.countDistinct("source_alert_id").alias("alert_count"),
         F.countDistinct("system_id").alias("system_count"),
     )
+
+
+# Default resolution targets in minutes per incident severity.
+SLA_TARGET_MINUTES = {"critical": 240.0, "high": 480.0, "medium": 1440.0, "low": 4320.0}
+
+
+def sla_breaches_monthly(fact_incidents: DataFrame, targets: dict[str, float] | None = None) -> DataFrame:
+    """Resolved incidents per tenant, month of opening and severity that missed their resolution target.
+
+    An incident is resolved when it has an MTTR; it breaches when its MTTR
+    exceeds the target of its severity (severities without a target never
+    breach).  breach_rate divides breaches by resolved incidents.
+    """
+    targets = targets or SLA_TARGET_MINUTES
+    target_map = F.create_map(*[item for key, value in sorted(targets.items())
+                                for item in (F.lit(key), F.lit(float(value)))])
+    resolved = fact_incidents.where(F.col("mttr_minutes").isNotNull()).select(
+        utc_month(F.col("opened_at")).alias("metric_month"),
+        "tenant_id",
+        "severity",
+        "mttr_minutes",
+        target_map[F.col("severity")].alias("target_minutes"),
+    )
+    grouped = resolved.groupBy("metric_month", "tenant_id", "severity").agg(
+        F.count(F.lit(1)).alias("resolved_incidents"),
+        F.count_if(F.col("mttr_minutes") > F.col("target_minutes")).alias("breached_incidents"),
+        F.first("target_minutes").alias("target_minutes"),
+    )
+    return grouped.select(
+        "metric_month", "tenant_id", "severity", "target_minutes", "resolved_incidents", "breached_incidents",
+        ratio(F.col("breached_incidents"), F.col("resolved_incidents")).alias("breach_rate"),
+    )

@@ -219,3 +219,20 @@ GROUP BY 1, 2, 3
 """,
     STAGING_VIEWS,
 )
+
+SLA_BREACHES_MONTHLY_SQL = with_views(
+    """
+SELECT CAST(date_trunc('month', opened_at) AS DATE) AS metric_month, tenant_id, severity,
+       CASE severity WHEN 'critical' THEN 240.0 WHEN 'high' THEN 480.0 WHEN 'medium' THEN 1440.0
+                     WHEN 'low' THEN 4320.0 END::DOUBLE AS target_minutes,
+       count(*) AS resolved_incidents,
+       count(*) FILTER (WHERE mttr_minutes > CASE severity WHEN 'critical' THEN 240.0 WHEN 'high' THEN 480.0
+                                               WHEN 'medium' THEN 1440.0 WHEN 'low' THEN 4320.0 END) AS breached_incidents,
+       CAST(count(*) FILTER (WHERE mttr_minutes > CASE severity WHEN 'critical' THEN 240.0 WHEN 'high' THEN 480.0
+                                                    WHEN 'medium' THEN 1440.0 WHEN 'low' THEN 4320.0 END) AS DOUBLE)
+           / count(*) AS breach_rate
+FROM fact_incidents WHERE mttr_minutes IS NOT NULL
+GROUP BY 1, 2, 3, 4
+""",
+    PUBLISHED_VIEWS,
+)

@@ -513,3 +513,8 @@ def cross_tenant_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Alerts resolving to another tenant's monitored system, per month and tenant pair."""
     m = _model(spark, root)
     return analytics.cross_tenant_alerts(m.stg_alerts, m.stg_systems)
+
+
+def sla_breaches_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Resolved incidents missing their per-severity resolution target, per tenant, month and severity."""
+    return analytics.sla_breaches_monthly(_model(spark, root, staged=True).fact_incidents)
