@@ -10,8 +10,9 @@ distributed steps:
    and the values inside it.  If the target rank does not fall inside the
    bracket (possible only for tiny groups), the bracket is widened to the
    whole group, so the result is always exact.
-3. Only the values inside the bracket - a few per mille of the group - are
-   ranked with a window, and the one at the target position is taken.
+3. Only the values inside the bracket - about 4 / ``accuracy`` of the group,
+   four in ten thousand by default - are ranked with a window, and the one at
+   the target position is taken.
 
 A group holding a large share of all rows is therefore aggregated with
 partial (map-side) aggregation and only its narrow bracket is ever sorted.
