@@ -113,3 +113,23 @@ def test_sla_breaches_with_default_and_custom_targets(model):
     assert [(r["severity"], r["resolved_incidents"], r["breached_incidents"]) for r in default] == [("critical", 1, 0)]
     strict = analytics.sla_breaches_monthly(model.fact_incidents, {"critical": 100.0}).first()
     assert (strict["breached_incidents"], strict["breach_rate"], strict["target_minutes"]) == (1, 1.0, 100.0)
+
+
+def test_serving_filters(model):
+    import datetime as dt
+
+    jan = serving.scorecard_by_tenant(model.kpi_monthly, dt.date(2026, 1, 1), dt.date(2026, 1, 31)).collect()
+    assert sorted((r["tenant_id"], r["incidents"], r["total_alert_volume"]) for r in jan) == [("t1", 1, 2), ("t2", 0, 0)]
+    mix = serving.source_mix(model.alert_volume_by_source_monthly, products=["FortiEDR", "Other"]).collect()
+    assert [(r["source_product"], r["alert_count"]) for r in mix] == [("FortiEDR", 1)]
+    feb_reviews = serving.analyst_workload(model.alert_reviews_by_shift, "2026-02-01", "2026-02-28", by_shift=True)
+    assert [tuple(r) for r in feb_reviews.collect()] == [("cy", "night", 1)]
+    escalated = serving.drill_alerts(model.fact_alerts, triage_statuses=["escalated"],
+                                     event_from=dt.datetime(2026, 1, 1), event_to=dt.datetime(2026, 2, 1))
+    assert [r["source_alert_id"] for r in escalated.collect()] == ["A-2"]
+    monitored = serving.drill_customer_systems(model.fact_customer_systems, still_monitored=False)
+    assert [r["system_id"] for r in monitored.collect()] == ["SYS-2"]
+    automated = serving.drill_incidents(model.fact_incidents, closure_modes=["automation"], outcomes=["true_positive"])
+    assert [r["source_case_id"] for r in automated.collect()] == ["C-1"]
+    trends = serving.monthly_trends(model.kpi_monthly, tenants=["t2"]).collect()
+    assert sum(r["total_alert_volume"] for r in trends) == 1
