@@ -2,12 +2,55 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from watchfloor.llm.fingerprints import fingerprint_documents
+from watchfloor.llm.mixing import mix_sources
 from watchfloor.llm.near_duplicates import near_duplicate_groups
+from watchfloor.llm.quality_rules import apply_quality_rules
 from watchfloor.llm.session import table
+from watchfloor.llm.sharding import shard_by_bytes
+from watchfloor.llm.token_counts import count_tokens
+
+
+def fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version of it."""
+    return fingerprint_documents(table(spark, root, "documents"))
+
+
+def shards(spark: SparkSession, root: str) -> DataFrame:
+    """Every document in one of eight shards with nearly the same number of bytes."""
+    placed = shard_by_bytes(table(spark, root, "documents"))
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def mix(spark: SparkSession, root: str) -> DataFrame:
+    """The words that a weighted mix of all sources takes from every document."""
+    mixed = mix_sources(table(spark, root, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Every document with its group of near copies."""
     return near_duplicate_groups(table(spark, root, "documents"))
+
+
+def token_counts(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token counts of every document; the folder of the tokenizer defaults to ``$TOKENIZER_DIR``."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        return count_tokens(table(spark, root, "documents"), file.read())
+
+
+def quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality measures of every document and whether it is kept."""
+    judged = apply_quality_rules(table(spark, root, "documents"))
+    return judged.select(
+        "row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+    )

@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from watchfloor.llm.session import stored
 from watchfloor.llm.words import shingle_sets
 from watchfloor.operators.components import connected_components
 
@@ -29,6 +30,8 @@ from watchfloor.operators.components import connected_components
 SUMMARY_SIZE = 100_000
 FREQUENT_SIZE = 1 << 18
 _SUMMARY_BUFFER = 1 << 21
+# Bits of the map that tells tasks which sets are needed; more sets only make it less selective.
+MARK_BITS = 1 << 24
 
 
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent: int = 75,
@@ -45,20 +48,20 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     NULL, empty and blank texts have no shingles and stay alone.  Rows that
     repeat a ``doc_id`` keep a row each.  A NULL ``doc_id`` gets the id of
     its group, or NULL when the group has no other.  Sets are told apart by a
-    64-bit digest.
+    64-bit digest.  ``fragments`` is a power of two.
     """
     documents = documents.select("doc_id", "text").withColumn("row_key", F.xxhash64("doc_id", "text"))
     sets = documents.mapInArrow(
         lambda batches: _describe(batches, shingle_words), "doc_id bigint, row_key bigint, n int, node bigint"
     ).checkpoint()
     frequent = _frequent_shingles(documents, shingle_words)
-    shared = _shared_prefixes(documents, shingle_words, percent, frequent).checkpoint()
+    shared = stored(_shared_prefixes(documents, shingle_words, percent, frequent), "near_duplicates")
 
-    segments = _segments(documents, sets, shared.select("node").distinct(), shingle_words, fragments).checkpoint()
-    links = _linked(_closest(shared, percent), segments, percent).checkpoint()
-    groups = connected_components(links)
-    crossing = _crossing(shared, groups, percent)
-    links = links.unionByName(_linked(crossing, segments, percent))
+    def linked(pairs: DataFrame) -> DataFrame:
+        return _linked(stored(pairs, "near_duplicates"), documents, shingle_words, percent, fragments)
+
+    links = linked(_closest(shared, percent)).checkpoint()
+    links = links.unionByName(linked(_crossing(shared, connected_components(links), percent)))
     groups = connected_components(links)
 
     group = F.coalesce("component", "node")
@@ -174,7 +177,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequ
 
 
 def _shared_prefixes(documents: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Prefix shingles that occur in two sets at least, each with the set before it by size."""
+    """Prefix shingles of two sets at least, each with the set before it by size if they can link."""
     order = np.argsort(frequent)
     ordered = documents.sparkSession.sparkContext.broadcast((frequent[order], order))
     prefixes = documents.select("text").mapInArrow(
@@ -185,7 +188,8 @@ def _shared_prefixes(documents: DataFrame, width: int, percent: int, frequent: n
     one = F.struct("n", "place", "node")
     rows = rows.withColumn("before", F.lag(one).over(by_size)).withColumn("after", F.lead("node").over(by_size))
     other = (F.col("before.node") != F.col("node")) | (F.col("after") != F.col("node"))
-    return rows.where(other).drop("after")
+    fits = _can_link(percent, F.col("before.n"), F.col("before.place"), F.col("n"), F.col("place"))
+    return rows.where(other).withColumn("before", F.when(fits & (F.col("before.node") != F.col("node")), F.col("before")))
 
 
 def _can_link(percent: int, n1: Column, place1: Column, n2: Column, place2: Column) -> Column:
@@ -196,52 +200,71 @@ def _can_link(percent: int, n1: Column, place1: Column, n2: Column, place2: Colu
 
 def _closest(shared: DataFrame, percent: int) -> DataFrame:
     """For each set, the neighbour by size that stands before it most often."""
-    possible = shared.where(
-        (F.col("before.node") != F.col("node"))
-        & _can_link(percent, F.col("before.n"), F.col("before.place"), F.col("n"), F.col("place"))
-    )
-    counts = possible.groupBy("node", F.col("before.node").alias("other")).agg(F.count(F.lit(1)).alias("times"))
-    best = counts.groupBy("node").agg(F.max_by("other", F.struct("times", "other")).alias("b"))
-    return best.select(F.col("node").alias("a"), "b")
+    counts = shared.where("before IS NOT NULL").groupBy(
+        F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("before.node").alias("a"), F.col("before.n").alias("n_a")
+    ).agg(F.count(F.lit(1)).alias("times"))
+    best = F.max_by(F.struct("a", "n_a"), F.struct("times", "a")).alias("best")
+    return counts.groupBy("b", "n_b").agg(best).select("best.*", "b", "n_b")
+
 
+def _marks(nodes: DataFrame) -> np.ndarray:
+    """A bitmap of ``MARK_BITS`` bits with the places of ``nodes`` set; its size is fixed."""
+    place = F.pmod("node", F.lit(MARK_BITS))
+    words = nodes.groupBy(F.shiftright(place, 5).cast("int").alias("word")).agg(
+        F.bit_or(F.expr(f"shiftleft(1L, CAST(pmod(node, {MARK_BITS}) % 32 AS INT))")).alias("bits")
+    ).toArrow()
+    marks = np.zeros(MARK_BITS // 32, np.uint32)
+    marks[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
+    return marks
 
-def _segments(documents: DataFrame, sets: DataFrame, nodes: DataFrame, width: int, fragments: int) -> DataFrame:
-    """The shingle sets of ``nodes``, cut at the bounds of the fragments."""
-    wanted = sets.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("row_key").alias("row_key"))
-    texts = documents.join(wanted.select("row_key").distinct(), "row_key", "left_semi").select("text")
+
+def _segments(documents: DataFrame, nodes: DataFrame, width: int, fragments: int) -> DataFrame:
+    """The shingle sets of ``nodes``, and of a few others, cut into fragments.
+
+    A fragment takes the shingles of one range of hashes; the 32 bits after
+    the fragment's own tell them apart.
+    """
+    marks = documents.sparkSession.sparkContext.broadcast(_marks(nodes))
+    bits = fragments.bit_length() - 1
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bounds = (np.arange(1, fragments) * ((1 << 64) // fragments)).astype(np.uint64)
+        bounds = np.arange(1, fragments, dtype=np.uint64) << np.uint64(64 - bits)
+        seen: set[int] = set()
         for batch in batches:
             nodes, numbers, parts = [], [], []
             for shingles in shingle_sets(batch["text"], width):
-                for number, part in enumerate(np.split(shingles, np.searchsorted(shingles, bounds))):
+                node = _node(shingles)
+                if node is None or node in seen or not marks.value[node % MARK_BITS // 32] >> (node % 32) & 1:
+                    continue
+                seen.add(node)
+                short = (shingles >> np.uint64(32 - bits)).astype(np.uint32).view(np.int32)
+                for number, part in enumerate(np.split(short, np.searchsorted(shingles, bounds))):
                     if len(part):
-                        nodes.append(_node(shingles))
+                        nodes.append(node)
                         numbers.append(number)
-                        parts.append(part.view(np.int64))
+                        parts.append(part)
             offsets = pa.array(np.cumsum([0, *map(len, parts)], dtype=np.int32))
-            values = pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int64))
+            values = pa.array(np.concatenate(parts) if parts else np.zeros(0, np.int32))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(nodes, pa.int64()), pa.array(numbers, pa.int32()), pa.ListArray.from_arrays(offsets, values)],
                 ["node", "fragment", "part"],
             )
 
-    return texts.mapInArrow(cut, "node bigint, fragment int, part array<bigint>").dropDuplicates(["node", "fragment"])
+    return documents.select("text").mapInArrow(cut, "node bigint, fragment int, part array<int>")
 
 
-def _linked(pairs: DataFrame, segments: DataFrame, percent: int) -> DataFrame:
+def _linked(pairs: DataFrame, documents: DataFrame, width: int, percent: int, fragments: int) -> DataFrame:
     """The pairs that reach the similarity: overlaps are counted per fragment and summed per pair."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
+    segments = _segments(documents, nodes, width, fragments)
     left = segments.select(F.col("node").alias("a"), "fragment", F.col("part").alias("part_a"))
     right = segments.select(F.col("node").alias("b"), "fragment", F.col("part").alias("part_b"))
-    sizes = segments.groupBy("node").agg(F.sum(F.size("part")).alias("n"))
-    overlaps = pairs.join(left, "a").join(right, ["b", "fragment"]).groupBy("a", "b").agg(
-        F.sum(F.size(F.array_intersect("part_a", "part_b"))).alias("overlap")
-    )
-    sized = overlaps.join(sizes.select(F.col("node").alias("a"), F.col("n").alias("n_a")), "a").join(
-        sizes.select(F.col("node").alias("b"), F.col("n").alias("n_b")), "b"
+    pair = ["a", "n_a", "b", "n_b"]
+    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).groupBy(*pair, "fragment").agg(
+        F.max(F.size(F.array_intersect("part_a", "part_b"))).alias("overlap")
     )
-    return sized.where((100 + percent) * F.col("overlap") >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b")
+    enough = (100 + percent) * F.col("overlap") >= percent * (F.col("n_a") + F.col("n_b"))
+    return partial.groupBy(*pair).agg(F.sum("overlap").alias("overlap")).where(enough).select("a", "b")
 
 
 def _crossing(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -265,6 +288,6 @@ def _crossing(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     y_fits = _can_link(percent, F.col("y.n"), F.col("y.place"), F.col("x.n"), F.col("x.place"))
     met = one.join(two, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
                    & F.when(x_first, x_fits).otherwise(y_fits))
-    return met.select(
-        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")
-    ).distinct()
+    smaller, larger = F.struct("x.n", "x.node"), F.struct("y.n", "y.node")
+    ends = met.select(F.least(smaller, larger).alias("a"), F.greatest(smaller, larger).alias("b")).distinct()
+    return ends.select(F.col("a.node").alias("a"), F.col("a.n").alias("n_a"), F.col("b.node").alias("b"), F.col("b.n").alias("n_b"))

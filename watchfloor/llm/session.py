@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
-from watchfloor.session import configure, ensure_checkpoint_dir
+from watchfloor.session import configure, ensure_checkpoint_dir, job_folder
 
 # Rows handed to Python at a time.  Texts can be long, so batches are small.
 BATCH_ROWS = "1000"
@@ -25,11 +23,12 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return prepare(spark).read.parquet(f"{root}/{name}.parquet")
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's number of shuffle partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows as a table below the shared checkpoint folder and read them back.
 
-def ceil_div(a: int, b: int) -> int:
-    """``a / b`` rounded up."""
-    return math.ceil(a / b)
+    Like a checkpoint, but compressed and by column.  The folder belongs to
+    the checkpoint folder and goes when the cluster clears that.
+    """
+    folder = job_folder(rows.sparkSession, name)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
