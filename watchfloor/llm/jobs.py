@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor.llm.fingerprints import fingerprint_documents
+from watchfloor.llm.html_text import extract_main_text
 from watchfloor.llm.mixing import mix_sources
 from watchfloor.llm.near_duplicates import near_duplicate_groups
 from watchfloor.llm.quality_rules import apply_quality_rules
@@ -16,6 +17,11 @@ from watchfloor.llm.sharding import shard_by_bytes
 from watchfloor.llm.token_counts import count_tokens
 
 
+def main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(table(spark, root, "pages"))
+
+
 def fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of an edited version of it."""
     return fingerprint_documents(table(spark, root, "documents"))

@@ -121,7 +121,9 @@ def _settle(rows: DataFrame) -> DataFrame:
         counts = rows.groupBy("number").agg(F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_ROWS)).alias("blocks"))
         block = F.pmod(F.xxhash64("doc_id", "copy", F.lit(len(finished))), F.col("blocks"))
         item = F.struct("size", *[c for c in columns if c != "size"])
-        blocks = rows.join(counts, "number").groupBy("number", "blocks", block.alias("block")).agg(
+        # Dealt out by block, or else a large source would stay in one task.
+        dealt = rows.join(counts, "number").withColumn("block", block).repartition("number", "block")
+        blocks = dealt.groupBy("number", "blocks", "block").agg(
             F.sort_array(F.collect_list(item)).alias("items")
         )
         first = F.col("items")[0]

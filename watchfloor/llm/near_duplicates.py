@@ -7,9 +7,10 @@ share a shingle in the rare fragments, which gives the candidate pairs.  The
 overlap of a pair is then counted in every fragment by itself and summed.
 
 Groups of near copies are never expanded into all their pairs.  A first
-round tests one neighbour per document and merges the groups it finds.  The
-second round tests every remaining candidate pair whose ends still lie in
-different groups, so the groups are exactly those of the full join.
+round tests every document against a hub, the most typical set around it,
+and merges what links.  The second round tests every remaining candidate pair
+whose ends still lie in different groups, so the groups are exactly those of
+the full join.
 """
 
 from __future__ import annotations
@@ -60,7 +61,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     def linked(pairs: DataFrame) -> DataFrame:
         return _linked(stored(pairs, "near_duplicates"), documents, shingle_words, percent, fragments)
 
-    links = linked(_closest(shared, percent)).checkpoint()
+    links = linked(_to_hubs(shared)).checkpoint()
     links = links.unionByName(linked(_crossing(shared, connected_components(links), percent)))
     groups = connected_components(links)
 
@@ -127,8 +128,8 @@ def _summarise(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Rec
     yield pa.RecordBatch.from_arrays([pa.array(kept.view(np.int64)), pa.array(counts)], ["shingle", "count"])
 
 
-def _frequent_shingles(documents: DataFrame, width: int) -> np.ndarray:
-    """The most frequent shingles of all documents, rarer ones first.
+def _frequent_shingles(documents: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent shingles of all documents, sorted, and their counts.
 
     Every task counts all its shingles and reports those that stand out.  The
     list only shapes the global order, so results never depend on it.  At
@@ -138,7 +139,9 @@ def _frequent_shingles(documents: DataFrame, width: int) -> np.ndarray:
         lambda batches: _summarise(batches, width), "shingle bigint, count bigint"
     ).groupBy("shingle").agg(F.sum("count").alias("count"))
     top = counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT_SIZE).toArrow()
-    return top["shingle"].to_numpy()[::-1].view(np.uint64)
+    shingles, counts = top["shingle"].to_numpy().view(np.uint64), top["count"].to_numpy()
+    order = np.argsort(shingles)
+    return shingles[order], counts[order]
 
 
 def _prefix_length(n: int, percent: int) -> int:
@@ -147,49 +150,59 @@ def _prefix_length(n: int, percent: int) -> int:
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: np.ndarray,
-              ranks: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The first shingles of each distinct set in the global order."""
+              counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The first shingles of each distinct set in the global order.
+
+    ``typical`` is higher the more frequent its shingles are on average.
+    """
     seen: set[int] = set()
     for batch in batches:
-        nodes, sizes, prefixes = [], [], []
+        nodes, sizes, typical, prefixes = [], [], [], []
         for shingles in shingle_sets(batch["text"], width):
             node = _node(shingles)
             if node is None or node in seen:
                 continue
             seen.add(node)
+            ordered, score = shingles, 0.0
             if len(frequent):
                 place = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
                 common = frequent[place] == shingles
-                last = shingles[common][np.argsort(ranks[place[common]])]
+                times = counts[place[common]]
+                last = shingles[common][np.argsort(times, kind="stable")]
                 ordered = np.append(shingles[~common], last)
-            else:
-                ordered = shingles
+                score = float(np.log(times).sum()) / len(shingles)
             nodes.append(node)
             sizes.append(len(shingles))
+            typical.append(score)
             prefixes.append(ordered[: _prefix_length(len(shingles), percent)].view(np.int64))
         offsets = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
         values = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()),
+            [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(typical, pa.float32()),
              pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
-            ["node", "n", "prefix"],
+            ["node", "n", "typical", "prefix"],
         )
 
 
-def _shared_prefixes(documents: DataFrame, width: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Prefix shingles of two sets at least, each with the set before it by size if they can link."""
-    order = np.argsort(frequent)
-    ordered = documents.sparkSession.sparkContext.broadcast((frequent[order], order))
+def _shared_prefixes(documents: DataFrame, width: int, percent: int,
+                     frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Prefix shingles of two sets at least, each with the most typical set that has it if they can link."""
+    frequent = documents.sparkSession.sparkContext.broadcast(frequent)
     prefixes = documents.select("text").mapInArrow(
-        lambda batches: _prefixes(batches, width, percent, *ordered.value), "node bigint, n int, prefix array<bigint>"
+        lambda batches: _prefixes(batches, width, percent, *frequent.value),
+        "node bigint, n int, typical float, prefix array<bigint>",
+    )
+    rows = prefixes.select("node", "n", "typical", F.posexplode("prefix").alias("place", "shingle"))
+    order = Window.partitionBy("shingle").orderBy(F.desc("typical"), "node")
+    hub = F.first(F.struct("n", "place", "node")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("hub", hub).withColumn("after", F.lead("node").over(order)).where(
+        (F.col("hub.node") != F.col("node")) | (F.col("after") != F.col("node"))
+    )
+    first, second = F.least("hub", F.struct("n", "place", "node")), F.greatest("hub", F.struct("n", "place", "node"))
+    fits = _can_link(percent, first["n"], first["place"], second["n"], second["place"])
+    return rows.select(
+        "node", "n", "place", "shingle", F.when(fits & (F.col("hub.node") != F.col("node")), F.col("hub")).alias("hub")
     )
-    rows = prefixes.select("node", "n", F.posexplode("prefix").alias("place", "shingle"))
-    by_size = Window.partitionBy("shingle").orderBy("n", "node")
-    one = F.struct("n", "place", "node")
-    rows = rows.withColumn("before", F.lag(one).over(by_size)).withColumn("after", F.lead("node").over(by_size))
-    other = (F.col("before.node") != F.col("node")) | (F.col("after") != F.col("node"))
-    fits = _can_link(percent, F.col("before.n"), F.col("before.place"), F.col("n"), F.col("place"))
-    return rows.where(other).withColumn("before", F.when(fits & (F.col("before.node") != F.col("node")), F.col("before")))
 
 
 def _can_link(percent: int, n1: Column, place1: Column, n2: Column, place2: Column) -> Column:
@@ -198,10 +211,10 @@ def _can_link(percent: int, n1: Column, place1: Column, n2: Column, place2: Colu
     return (100 * n1 >= percent * n2) & ((100 + percent) * most >= percent * (n1 + n2))
 
 
-def _closest(shared: DataFrame, percent: int) -> DataFrame:
-    """For each set, the neighbour by size that stands before it most often."""
-    counts = shared.where("before IS NOT NULL").groupBy(
-        F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("before.node").alias("a"), F.col("before.n").alias("n_a")
+def _to_hubs(shared: DataFrame) -> DataFrame:
+    """For each set, the hub that it shares most prefix shingles with."""
+    counts = shared.where("hub IS NOT NULL").groupBy(
+        F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("hub.node").alias("a"), F.col("hub.n").alias("n_a")
     ).agg(F.count(F.lit(1)).alias("times"))
     best = F.max_by(F.struct("a", "n_a"), F.struct("times", "a")).alias("best")
     return counts.groupBy("b", "n_b").agg(best).select("best.*", "b", "n_b")

@@ -9,6 +9,7 @@ number up for every pre-token of its documents and sums per document.
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,13 +31,9 @@ class PieceCounter:
 
     def __init__(self, description: str) -> None:
         self.tokenizer = Tokenizer.from_str(description)
-        added = [t["content"] for t in json.loads(description)["added_tokens"]]
-        self.pre_tokens = regex.compile("|".join([*map(regex.escape, added), PRE_TOKEN]))
-        if added:
-            ordinary = "|".join(map(regex.escape, added))
-            self.special = regex.compile(f"({ordinary})")
-        else:
-            self.special = None
+        added = "|".join(regex.escape(token["content"]) for token in json.loads(description)["added_tokens"])
+        self.special = regex.compile(f"({added})") if added else None
+        self.pre_tokens = regex.compile(f"{added}|{PRE_TOKEN}" if added else PRE_TOKEN)
         self.pieces: dict[str, int] = {}
 
     def _split(self, text: str) -> list[str]:
@@ -44,17 +41,16 @@ class PieceCounter:
             return self.pre_tokens.findall(text)
         return [token for part in self.special.split(text) for token in self.pre_tokens.findall(part)]
 
-    def count(self, text: str) -> int:
-        """The number of tokens of a text."""
-        tokens = self._split(text)
-        fresh = list(set(tokens).difference(self.pieces))
-        if fresh:
-            if len(self.pieces) > REMEMBERED:
-                self.pieces.clear()
-                fresh = list(set(tokens))
-            encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
-            self.pieces.update(zip(fresh, map(len, encoded), strict=True))
-        return sum(map(self.pieces.__getitem__, tokens))
+    def count(self, texts: list[str]) -> list[int]:
+        """The number of tokens of each text."""
+        tokens = [self._split(text) for text in texts]
+        distinct = set().union(*tokens)
+        if len(self.pieces) > REMEMBERED:
+            self.pieces.clear()
+        fresh = list(distinct.difference(self.pieces))
+        encoded = self.tokenizer.encode_batch_fast(fresh, add_special_tokens=False)
+        self.pieces.update(zip(fresh, map(len, encoded), strict=True))
+        return [sum(map(self.pieces.__getitem__, found)) for found in tokens]
 
 
 def count_tokens(documents: DataFrame, description: str, limit: int = 512) -> DataFrame:
@@ -68,10 +64,11 @@ def count_tokens(documents: DataFrame, description: str, limit: int = 512) -> Da
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core.
         counter = PieceCounter(description)
         for batch in batches:
             _, offsets = utf8(batch["text"])
-            counts = np.array([counter.count(text or "") for text in batch["text"].to_pylist()], np.int64)
+            counts = np.array(counter.count([text or "" for text in batch["text"].to_pylist()]), np.int64)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(np.diff(offsets)), pa.array(counts), pa.array(counts > limit)],
                 ["doc_id", "n_bytes", "n_tokens", "over_limit"],
