@@ -10,7 +10,8 @@ Groups of near copies are never expanded into all their pairs.  A first
 round tests every document against a hub, the most typical set around it,
 and merges what links.  The second round tests every remaining candidate pair
 whose ends still lie in different groups, so the groups are exactly those of
-the full join.
+the full join.  Small sketches rule out most of those pairs: two sets differ
+by at least as many shingles as their sketches do in bits.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ from watchfloor.operators.components import connected_components
 SUMMARY_SIZE = 100_000
 FREQUENT_SIZE = 1 << 18
 _SUMMARY_BUFFER = 1 << 21
+SKETCH_BITS = 1024
 # Bits of the map that tells tasks which sets are needed; more sets only make it less selective.
 MARK_BITS = 1 << 24
 
@@ -51,10 +53,11 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
     its group, or NULL when the group has no other.  Sets are told apart by a
     64-bit digest.  ``fragments`` is a power of two.
     """
-    documents = documents.select("doc_id", "text").withColumn("row_key", F.xxhash64("doc_id", "text"))
+    documents = documents.select("doc_id", "text")
     sets = documents.mapInArrow(
-        lambda batches: _describe(batches, shingle_words), "doc_id bigint, row_key bigint, n int, node bigint"
-    ).checkpoint()
+        lambda batches: _describe(batches, shingle_words), "doc_id bigint, n int, node bigint, sketch array<bigint>"
+    )
+    sets = stored(sets, "near_duplicates")
     frequent = _frequent_shingles(documents, shingle_words)
     shared = stored(_shared_prefixes(documents, shingle_words, percent, frequent), "near_duplicates")
 
@@ -62,7 +65,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         return _linked(stored(pairs, "near_duplicates"), documents, shingle_words, percent, fragments)
 
     links = linked(_to_hubs(shared)).checkpoint()
-    links = links.unionByName(linked(_crossing(shared, connected_components(links), percent)))
+    links = links.unionByName(linked(_similar(_crossing(shared, connected_components(links), percent), sets, percent)))
     groups = connected_components(links)
 
     group = F.coalesce("component", "node")
@@ -80,13 +83,19 @@ def _node(shingles: np.ndarray) -> int | None:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).astype(np.int64))
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH_BITS`` ranges of hashes, whether it holds an odd number of shingles."""
+    counts = np.bincount((shingles >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)).astype(np.int64), minlength=SKETCH_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def _describe(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = list(shingle_sets(batch["text"], width))
         yield pa.RecordBatch.from_arrays(
-            [batch["doc_id"], batch["row_key"], pa.array([len(s) for s in sets], pa.int32()),
-             pa.array([_node(s) for s in sets], pa.int64())],
-            ["doc_id", "row_key", "n", "node"],
+            [batch["doc_id"], pa.array([len(s) for s in sets], pa.int32()), pa.array([_node(s) for s in sets], pa.int64()),
+             pa.array([_sketch(s) for s in sets], pa.list_(pa.int64()))],
+            ["doc_id", "n", "node", "sketch"],
         )
 
 
@@ -163,14 +172,14 @@ def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequ
             if node is None or node in seen:
                 continue
             seen.add(node)
-            ordered, score = shingles, 0.0
+            ordered, score = shingles, 0
             if len(frequent):
                 place = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
                 common = frequent[place] == shingles
                 times = counts[place[common]]
                 last = shingles[common][np.argsort(times, kind="stable")]
                 ordered = np.append(shingles[~common], last)
-                score = float(np.log(times).sum()) / len(shingles)
+                score = int(10 * np.log(times).sum() / len(shingles))
             nodes.append(node)
             sizes.append(len(shingles))
             typical.append(score)
@@ -178,7 +187,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequ
         offsets = np.cumsum([0, *map(len, prefixes)], dtype=np.int32)
         values = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(typical, pa.float32()),
+            [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int32()), pa.array(typical, pa.int16()),
              pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))],
             ["node", "n", "typical", "prefix"],
         )
@@ -190,7 +199,7 @@ def _shared_prefixes(documents: DataFrame, width: int, percent: int,
     frequent = documents.sparkSession.sparkContext.broadcast(frequent)
     prefixes = documents.select("text").mapInArrow(
         lambda batches: _prefixes(batches, width, percent, *frequent.value),
-        "node bigint, n int, typical float, prefix array<bigint>",
+        "node bigint, n int, typical smallint, prefix array<bigint>",
     )
     rows = prefixes.select("node", "n", "typical", F.posexplode("prefix").alias("place", "shingle"))
     order = Window.partitionBy("shingle").orderBy(F.desc("typical"), "node")
@@ -220,6 +229,17 @@ def _to_hubs(shared: DataFrame) -> DataFrame:
     return counts.groupBy("b", "n_b").agg(best).select("best.*", "b", "n_b")
 
 
+def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose sketches differ by no more bits than linked sets may differ by shingles."""
+    sketches = sets.where("node IS NOT NULL").groupBy("node").agg(F.first("sketch").alias("sketch"))
+    both = pairs.join(sketches.withColumnsRenamed({"node": "a", "sketch": "sketch_a"}), "a").join(
+        sketches.withColumnsRenamed({"node": "b", "sketch": "sketch_b"}), "b"
+    )
+    bits = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return both.where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select(pairs.columns)
+
+
 def _marks(nodes: DataFrame) -> np.ndarray:
     """A bitmap of ``MARK_BITS`` bits with the places of ``nodes`` set; its size is fixed."""
     place = F.pmod("node", F.lit(MARK_BITS))
