@@ -59,7 +59,8 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     short = np.flatnonzero(lengths <= _LONG_WORD)
     total = np.cumsum(lengths[short])
     cuts = np.searchsorted(total, np.arange(0, total[-1] if len(total) else 0, _SLICE_BYTES), "right")
-    for low, high in zip(cuts, [*cuts[1:], len(short)], strict=True):
+    cuts = np.append(cuts, len(short))
+    for low, high in zip(cuts, cuts[1:], strict=False):
         part = short[low:high]
         if len(part):
             size = lengths[part]
