@@ -15,15 +15,18 @@ from pyspark.sql import types as T
 STRICT_OPTIONS = {"mode": "FAILFAST", "allowSingleQuotes": "false"}
 
 
-def parse_strict(text: Column, schema: T.DataType, what: str) -> Column:
+def parse_strict(text: Column, schema: T.DataType, what: str, whole: bool = False) -> Column:
     """Parse JSON text into ``schema``; malformed or empty text fails the job.
 
     NULL text gives NULL.  Fields absent from the document, or JSON nulls,
-    give NULL fields.
+    give NULL fields.  The parser stops after the first value; ``whole`` also
+    fails the job on text behind it, for the price of another parse.
     """
     parsed = F.from_json(text, schema, STRICT_OPTIONS)
-    blank = F.trim(text) == F.lit("")
-    return F.when(blank, F.raise_error(F.lit(f"empty JSON text in {what}"))).otherwise(parsed)
+    bad = F.trim(text) == F.lit("")
+    if whole:
+        bad = text.isNotNull() & ~is_well_formed_json(text)
+    return F.when(bad, F.raise_error(F.lit(f"empty or malformed JSON text in {what}"))).otherwise(parsed)
 
 
 def is_well_formed_json(text: Column) -> Column:
@@ -32,8 +35,19 @@ def is_well_formed_json(text: Column) -> Column:
     Surrounding white space is allowed; empty or blank text is not.  Repeated
     object keys are accepted (the session allows duplicate keys), matching
     JSON documents whose later key wins.
+
+    The parser ignores text behind a complete value.  Put before and after
+    another element, the value must make an array of exactly two; anything
+    behind it breaks one of the two arrays.
     """
-    return F.try_parse_json(text).isNotNull()
+    first = F.concat(F.lit("["), text, F.lit(",null]"))
+    second = F.concat(F.lit("[null,"), text, F.lit("]"))
+    return _has_two_elements(first) & _has_two_elements(second)
+
+
+def _has_two_elements(text: Column) -> Column:
+    elements = F.try_variant_get(F.try_parse_json(text), "$", "array<variant>")
+    return F.coalesce(F.size(elements) == 2, F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from watchfloor.functions import day_cutoff, micros_between, minutes_between, utc_date, utc_month
 from watchfloor.functions.time import MICROS_PER_DAY, MICROS_PER_MINUTE
+from watchfloor.operators.components import connected_components
 from watchfloor.operators.correlate import with_systems
 from watchfloor.operators.percentiles import exact_percentiles
 from watchfloor.operators.kpis import ratio
@@ -89,7 +90,8 @@ def host_alert_bursts(
         "_start",
         F.when(F.col("_prev").isNull() | (micros_between(F.col("event_at"), F.col("_prev")) > gap_us), F.col("event_at")),
     )
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A range frame gives alerts with equal times the same start, whichever of them carries it.
+    running = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     local = starts.withColumn("_local_start", F.max("_start").over(running))
 
     carried = starts.groupBy(*host, "_bucket").agg(F.max("_start").alias("_bucket_start"))
@@ -251,17 +253,13 @@ def automation_success_by_workflow(fact_runs: DataFrame) -> DataFrame:
     )
 
 
-def incident_clusters(stg_cases: DataFrame, stg_alerts: DataFrame, stg_systems: DataFrame,
-                      max_iterations: int = 100) -> DataFrame:
+def incident_clusters(stg_cases: DataFrame, stg_alerts: DataFrame, stg_systems: DataFrame) -> DataFrame:
     """Connected components of cases related by a shared alert or a shared monitored system.
 
     The relation is a bipartite graph between cases and entities (the alert a
-    case names, and every system that alert resolves to by hostname).  Labels
-    start as each case's own id and repeatedly take the smallest label among
-    the cases sharing an entity, until no label changes; the final label is
-    the smallest case id of the component.  Each round is two aggregations
-    and one join; the labels are checkpointed every round to keep the plan
-    short.  A round count is the only value that reaches the driver.
+    case names, and every system that alert resolves to by hostname).  A
+    cluster is named after its smallest case id; the prefixes of the nodes
+    order cases before entities.
     """
     refs = stg_cases.where(F.col("source_alert_ref").isNotNull()).select("source_case_id", "source_alert_ref")
     by_alert = refs.select("source_case_id", F.concat(F.lit("alert:"), F.col("source_alert_ref")).alias("entity"))
@@ -272,23 +270,15 @@ def incident_clusters(stg_cases: DataFrame, stg_alerts: DataFrame, stg_systems:
     by_system = with_systems(alert_hosts, stg_systems).where(F.col("system_id").isNotNull()).select(
         "source_case_id", F.concat(F.lit("system:"), F.col("system_id")).alias("entity")
     )
-    edges = by_alert.unionByName(by_system).distinct().checkpoint()
-
-    labels = stg_cases.select("source_case_id", F.col("source_case_id").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        entity_label = edges.join(labels, "source_case_id").groupBy("entity").agg(F.min("label").alias("_entity_label"))
-        offered = edges.join(entity_label, "entity").groupBy("source_case_id").agg(
-            F.min("_entity_label").alias("_offered")
-        )
-        updated = labels.join(offered, "source_case_id", "left").select(
-            "source_case_id",
-            F.least(F.col("label"), F.coalesce(F.col("_offered"), F.col("label"))).alias("label"),
-            (F.col("_offered") < F.col("label")).alias("_changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("_changed")).count()
-        labels = updated.select("source_case_id", "label")
-        if changed == 0:
-            break
+    edges = by_alert.unionByName(by_system).select(
+        F.concat(F.lit("0:"), "source_case_id").alias("a"), F.concat(F.lit("1:"), "entity").alias("b")
+    )
+    found = connected_components(edges).where(F.col("node").startswith("0:")).select(
+        F.substr("node", F.lit(3)).alias("source_case_id"), F.substr("component", F.lit(3)).alias("label")
+    )
+    labels = stg_cases.select("source_case_id").join(found, "source_case_id", "left").select(
+        "source_case_id", F.coalesce("label", "source_case_id").alias("label")
+    )
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "source_case_id", F.col("label").alias("cluster_id"), "cluster_size"

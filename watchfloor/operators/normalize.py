@@ -317,7 +317,7 @@ def normalize_alerts(raw_alerts: DataFrame) -> DataFrame:
 def normalize_runs(raw_runs: DataFrame) -> DataFrame:
     """``stg_runs``: one typed row per automation run.
 
-    Start and end are epoch seconds.  Only status ``FINISHED`` is a success;
+    Start and end are whole epoch seconds.  Only status ``FINISHED`` is a success;
     anything else - failed, aborted, still running, NULL - is a failure.  The
     alert and case come from ``execution_argument``, a JSON object stored as
     text; malformed argument text fails the job.
@@ -330,15 +330,15 @@ def normalize_runs(raw_runs: DataFrame) -> DataFrame:
     with_argument = parse_once(
         parsed,
         ["source_run_id", "tenant_id", "p"],
-        {"arg": parse_strict(F.col("p.execution_argument"), schemas.RUN_ARGUMENT, "run execution_argument")},
+        {"arg": parse_strict(F.col("p.execution_argument"), schemas.RUN_ARGUMENT, "run execution_argument", whole=True)},
     )
     p = F.col("p")
     return with_argument.select(
         "source_run_id",
         "tenant_id",
         p["workflow"]["name"].alias("workflow_name"),
-        from_epoch_seconds(p["started_at"]).alias("started_at"),
-        from_epoch_seconds(p["completed_at"]).alias("ended_at"),
+        from_epoch_seconds(p["started_at"].cast("long")).alias("started_at"),
+        from_epoch_seconds(p["completed_at"].cast("long")).alias("ended_at"),
         F.when(p["status"] == "FINISHED", "success").otherwise("failure").alias("result_status"),
         F.col("arg.alert_id").alias("alert_id"),
         F.col("arg.case_id").alias("case_id"),

@@ -66,6 +66,8 @@ def exact_percentiles(
     highs = [min(1.0, probabilities[n] + margin) for n in names]
     values = df.select(*keys, F.col(value).cast("double").alias("_v"))
     present = values.where(F.col("_v").isNotNull())
+    # Equal values are counted first, so a value shared by most of a group is one row from here on.
+    distinct = present.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_times"))
 
     sketch = present.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -86,10 +88,13 @@ def exact_percentiles(
     ).select(*keys, "_n", F.col("_t.name").alias("_name"), F.col("_t.rank").alias("_rank"),
              F.col("_t.lo").alias("_lo"), F.col("_t.hi").alias("_hi"))
 
-    paired = _null_safe_join(present, targets, keys)
+    def times(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("_times")).otherwise(0))
+
+    paired = _null_safe_join(distinct, targets, keys)
     placed = paired.groupBy(*keys, "_name", "_rank", "_lo", "_hi").agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(F.col("_v").between(F.col("_lo"), F.col("_hi"))).alias("_inside"),
+        times(F.col("_v") < F.col("_lo")).alias("_below"),
+        times(F.col("_v").between(F.col("_lo"), F.col("_hi"))).alias("_inside"),
     )
     bracket_holds = (F.col("_below") < F.col("_rank")) & (F.col("_rank") <= F.col("_below") + F.col("_inside"))
     brackets = placed.select(
@@ -99,11 +104,14 @@ def exact_percentiles(
         F.when(bracket_holds, F.col("_lo")).alias("_lo"),
         F.when(bracket_holds, F.col("_hi")).alias("_hi"),
     )
-    inside = _null_safe_join(present, brackets, keys).where(
+    inside = _null_safe_join(distinct, brackets, keys).where(
         F.col("_lo").isNull() | F.col("_v").between(F.col("_lo"), F.col("_hi"))
     )
     order = Window.partitionBy(*keys, "_name").orderBy("_v")
-    picked = inside.withColumn("_i", F.row_number().over(order)).where(F.col("_i") == F.col("_pos"))
+    up_to = F.sum("_times").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    picked = inside.withColumn("_last", up_to).where(
+        (F.col("_pos") <= F.col("_last")) & (F.col("_pos") > F.col("_last") - F.col("_times"))
+    )
     wide = picked.groupBy(*keys).pivot("_name", names).agg(F.first("_v"))
 
     groups = values.groupBy(*keys).agg(F.count("_v").alias(count_name))

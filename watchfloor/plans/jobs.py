@@ -16,23 +16,24 @@ from watchfloor import schemas
 from watchfloor.operators import analytics, correlate, fp_model, normalize, quality, serving
 from watchfloor.plans import rebuild
 from watchfloor.plans.model import PUBLISHED_TABLES, STAGING_TABLES, SocModel
-from watchfloor.session import configure, ensure_checkpoint_dir, has_shared_folder, job_folder
+from watchfloor.session import configure, ensure_checkpoint_dir, job_folder
 from watchfloor.sources import raw as raw_sources
 from watchfloor.sources.store import VersionedStore
 from watchfloor.streaming import deliveries, snapshot
 
 
-def _model(spark: SparkSession, root: str, staged: bool = False, **options) -> SocModel:
-    """The table model over ``root``; ``staged`` writes the staging tables once for queries combining facts.
+# Tables to write once for queries over the monthly KPIs, which read them several times.
+KPI_INPUTS = ("stg_cases", "stg_alerts", "stg_systems", "incident_monthly", "alert_monthly")
 
-    Staging only saves work; without a shared checkpoint folder the job runs
-    as one lazy plan instead.
+
+def _model(spark: SparkSession, root: str, *written: str, **options) -> SocModel:
+    """The table model over ``root``, with the tables in ``written`` stored because the query reads them repeatedly.
+
+    They lie below the shared checkpoint folder and go when the cluster
+    clears that.
     """
     configure(spark)
-    if not staged or not has_shared_folder(spark):
-        return SocModel.from_folder(spark, root, **options)
-    model = SocModel.from_folder(spark, root, stage_folder=job_folder(spark, "staging"), **options)
-    return model.stage("stg_cases", "stg_alerts", "stg_runs", "stg_systems")
+    return SocModel.from_folder(spark, root, written=written, **options).write()
 
 
 def _raw(spark: SparkSession, root: str, table: str) -> DataFrame:
@@ -93,7 +94,7 @@ def stg_case_alert_links(spark: SparkSession, root: str) -> DataFrame:
 
 def first_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Detection moment per linked case (earliest qualifying linked alert)."""
-    m = _model(spark, root, staged=True)
+    m = _model(spark, root, "stg_cases")
     return correlate.first_alerts(m.stg_cases, m.stg_alerts)
 
 
@@ -131,7 +132,7 @@ def bucket_alert_times(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Incident fact table."""
-    return _model(spark, root, staged=True).fact_incidents
+    return _model(spark, root, "stg_cases").fact_incidents
 
 
 def fact_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -146,7 +147,7 @@ def fact_alerts_tenant_scoped(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_automation_runs(spark: SparkSession, root: str) -> DataFrame:
     """Automation run fact table."""
-    return _model(spark, root, staged=True).fact_automation_runs
+    return _model(spark, root, "stg_cases", "stg_runs").fact_automation_runs
 
 
 def fact_customer_systems(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +160,7 @@ def fact_customer_systems(spark: SparkSession, root: str) -> DataFrame:
 
 def incident_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly incident KPIs per tenant."""
-    return _model(spark, root, staged=True).incident_monthly
+    return _model(spark, root, "stg_cases").incident_monthly
 
 
 def alert_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -169,17 +170,17 @@ def alert_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def month_spine(spark: SparkSession, root: str) -> DataFrame:
     """Tenant-by-month reporting grid."""
-    return _model(spark, root, staged=True).month_spine
+    return _model(spark, root, *KPI_INPUTS).month_spine
 
 
 def systems_under_monitoring(spark: SparkSession, root: str) -> DataFrame:
     """Monitored systems per tenant at each spine month's end."""
-    return _model(spark, root, staged=True).systems_under_monitoring
+    return _model(spark, root, *KPI_INPUTS).systems_under_monitoring
 
 
 def kpi_monthly(spark: SparkSession, root: str) -> DataFrame:
     """The flagship monthly KPI table."""
-    return _model(spark, root, staged=True).kpi_monthly
+    return _model(spark, root, *KPI_INPUTS).kpi_monthly
 
 
 def alert_volume_by_source_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -215,24 +216,30 @@ def _batch_stamp(feeds: dict[str, DataFrame]) -> DataFrame:
     return stamps.agg(F.max("extracted_at"))
 
 
-def land_raw_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Re-land the four feeds with one extraction stamp (their latest) into a new raw version."""
+def land_raw_feeds(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Re-land the four feeds with one extraction stamp (their latest) into a new raw version.
+
+    ``store`` is the folder of the table store to land in; without it this
+    and the jobs below use a fresh one.
+    """
     configure(spark)
     feeds = raw_sources.read_feeds(spark, root)
-    return rebuild.land_raw_feeds(spark, feeds, _batch_stamp(feeds).scalar(), job_folder(spark, "land_raw_feeds"))
+    return rebuild.land_raw_feeds(spark, feeds, _batch_stamp(feeds).scalar(), store or job_folder(spark, "land_raw_feeds"))
 
 
-def rebuild_analytics(spark: SparkSession, root: str) -> DataFrame:
+def rebuild_analytics(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Materialise and publish the twelve derived tables; (table_name, row_count)."""
     configure(spark)
-    return rebuild.rebuild_analytics(spark, raw_sources.read_feeds(spark, root), job_folder(spark, "rebuild_analytics"))
+    return rebuild.rebuild_analytics(spark, raw_sources.read_feeds(spark, root),
+                                     store or job_folder(spark, "rebuild_analytics"))
 
 
-def ingest_and_rebuild(spark: SparkSession, root: str) -> DataFrame:
+def ingest_and_rebuild(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Land, validate, rebuild and publish; returns the published monthly KPIs."""
     configure(spark)
     feeds = raw_sources.read_feeds(spark, root)
-    return rebuild.ingest_and_rebuild(spark, feeds, _batch_stamp(feeds).scalar(), job_folder(spark, "ingest_and_rebuild"))
+    return rebuild.ingest_and_rebuild(spark, feeds, _batch_stamp(feeds).scalar(),
+                                      store or job_folder(spark, "ingest_and_rebuild"))
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:
@@ -255,7 +262,7 @@ def lookup_raw_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of the four raw, five staging and seven published tables."""
-    m = _model(spark, root, staged=True)
+    m = _model(spark, root, *KPI_INPUTS, "stg_runs", "fact_incidents", "fact_alerts")
     tables = {
         schemas.CASES_TABLE: m.raw_cases,
         schemas.ALERTS_TABLE: m.raw_alerts,
@@ -272,22 +279,22 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Executive scorecard over all months and tenants."""
-    return serving.scorecard(_model(spark, root, staged=True).kpi_monthly)
+    return serving.scorecard(_model(spark, root, *KPI_INPUTS).kpi_monthly)
 
 
 def scorecard_by_tenant(spark: SparkSession, root: str) -> DataFrame:
     """Scorecard per tenant over all months."""
-    return serving.scorecard_by_tenant(_model(spark, root, staged=True).kpi_monthly)
+    return serving.scorecard_by_tenant(_model(spark, root, *KPI_INPUTS).kpi_monthly)
 
 
 def monthly_trends(spark: SparkSession, root: str) -> DataFrame:
     """Monthly trend lines across tenants."""
-    return serving.monthly_trends(_model(spark, root, staged=True).kpi_monthly)
+    return serving.monthly_trends(_model(spark, root, *KPI_INPUTS).kpi_monthly)
 
 
 def monthly_rate_trends(spark: SparkSession, root: str) -> DataFrame:
     """Monthly verdict and escalation rates across tenants."""
-    return serving.monthly_rate_trends(_model(spark, root, staged=True).kpi_monthly)
+    return serving.monthly_rate_trends(_model(spark, root, *KPI_INPUTS).kpi_monthly)
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -307,7 +314,7 @@ def analyst_shift_workload(spark: SparkSession, root: str) -> DataFrame:
 
 def drill_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Incident detail rows (no filter)."""
-    return serving.drill_incidents(_model(spark, root, staged=True).fact_incidents)
+    return serving.drill_incidents(_model(spark, root, "stg_cases").fact_incidents)
 
 
 def drill_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -317,7 +324,7 @@ def drill_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def drill_automation_runs(spark: SparkSession, root: str) -> DataFrame:
     """Automation run detail rows (no filter)."""
-    return serving.drill_automation_runs(_model(spark, root, staged=True).fact_automation_runs)
+    return serving.drill_automation_runs(_model(spark, root, "stg_cases", "stg_runs").fact_automation_runs)
 
 
 def drill_customer_systems(spark: SparkSession, root: str) -> DataFrame:
@@ -327,7 +334,7 @@ def drill_customer_systems(spark: SparkSession, root: str) -> DataFrame:
 
 def kpi_report(spark: SparkSession, root: str) -> DataFrame:
     """Headline KPI listing ordered by tenant and month."""
-    return serving.kpi_report(_model(spark, root, staged=True).kpi_monthly)
+    return serving.kpi_report(_model(spark, root, *KPI_INPUTS).kpi_monthly)
 
 
 def shift_report(spark: SparkSession, root: str) -> DataFrame:
@@ -340,31 +347,31 @@ def shift_report(spark: SparkSession, root: str) -> DataFrame:
 
 def coverage(spark: SparkSession, root: str) -> DataFrame:
     """System-resolution and detection-time coverage."""
-    m = _model(spark, root, staged=True)
+    m = _model(spark, root, "stg_cases", "stg_alerts")
     return quality.coverage(m.fact_alerts, m.fact_incidents)
 
 
 def reconcile_alert_volume(spark: SparkSession, root: str) -> DataFrame:
     """KPI tenant-months whose volume differs from the per-product sum."""
-    m = _model(spark, root, staged=True)
+    m = _model(spark, root, *KPI_INPUTS, "fact_alerts")
     return quality.reconcile_alert_volume(m.kpi_monthly, m.alert_volume_by_source_monthly)
 
 
 def reconcile_shifts(spark: SparkSession, root: str) -> DataFrame:
     """Shift rows that differ from a recount of the alert facts."""
-    m = _model(spark, root, staged=True)
+    m = _model(spark, root, "fact_alerts")
     return quality.reconcile_shifts(m.alert_reviews_by_shift, m.fact_alerts)
 
 
 def reconcile_systems(spark: SparkSession, root: str) -> DataFrame:
     """KPI tenant-months whose monitored-system count differs from a direct recount."""
-    m = _model(spark, root, staged=True)
+    m = _model(spark, root, *KPI_INPUTS)
     return quality.reconcile_systems(m.kpi_monthly, m.fact_customer_systems)
 
 
 def invariant_violations(spark: SparkSession, root: str) -> DataFrame:
     """Breach counts of the seven data-quality invariants."""
-    m = _model(spark, root, staged=True)
+    m = _model(spark, root, *KPI_INPUTS, "fact_incidents", "fact_alerts")
     return quality.invariant_violations(m.fact_incidents, m.fact_alerts, m.fact_customer_systems, m.kpi_monthly)
 
 
@@ -457,7 +464,7 @@ def daily_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
 
 def incident_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Clusters of cases related through shared alerts or monitored systems."""
-    m = _model(spark, root, staged=True)
+    m = _model(spark, root, "stg_cases")
     ensure_checkpoint_dir(spark)
     return analytics.incident_clusters(m.stg_cases, m.stg_alerts, m.stg_systems)
 
@@ -469,13 +476,13 @@ def systems_daily_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def fp_likelihood_model(spark: SparkSession, root: str) -> DataFrame:
     """Undetermined alerts scored by their likelihood of being false positives."""
-    m = _model(spark, root, staged=True)
+    m = _model(spark, root, "stg_cases", "stg_alerts", "stg_systems")
     return fp_model.fp_likelihood(m.stg_alerts, m.stg_cases, m.stg_systems)
 
 
 def mttd_mttr_percentiles_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Exact median and p90 of MTTD and MTTR per tenant and month."""
-    m = _model(spark, root, staged=True)
+    m = _model(spark, root, "stg_cases")
     ensure_checkpoint_dir(spark)
     incidents = m.fact_incidents.select("tenant_id", "opened_at", "mttd_minutes", "mttr_minutes").checkpoint()
     return analytics.mttd_mttr_percentiles_monthly(incidents)
@@ -483,7 +490,7 @@ def mttd_mttr_percentiles_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_mttr_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate MTTR quantiles per tenant."""
-    return analytics.approx_mttr_quantiles(_model(spark, root, staged=True).fact_incidents)
+    return analytics.approx_mttr_quantiles(_model(spark, root).fact_incidents)
 
 
 def approx_alerting_hosts(spark: SparkSession, root: str) -> DataFrame:
@@ -501,7 +508,7 @@ def analyst_review_latency(spark: SparkSession, root: str) -> DataFrame:
 
 def automation_success_by_workflow(spark: SparkSession, root: str) -> DataFrame:
     """Automation health per workflow and month."""
-    return analytics.automation_success_by_workflow(_model(spark, root, staged=True).fact_automation_runs)
+    return analytics.automation_success_by_workflow(_model(spark, root, "stg_cases", "stg_runs").fact_automation_runs)
 
 
 def case_reopen_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -517,4 +524,4 @@ def cross_tenant_alerts(spark: SparkSession, root: str) -> DataFrame:
 
 def sla_breaches_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Resolved incidents missing their per-severity resolution target, per tenant, month and severity."""
-    return analytics.sla_breaches_monthly(_model(spark, root, staged=True).fact_incidents)
+    return analytics.sla_breaches_monthly(_model(spark, root).fact_incidents)

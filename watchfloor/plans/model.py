@@ -8,8 +8,7 @@ plans and Catalyst prunes whatever the query does not read.
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -17,12 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from watchfloor import schemas
 from watchfloor.operators import correlate, facts, kpis, normalize
+from watchfloor.session import stored
 from watchfloor.sources.raw import read_raw, table_path
 
 # The derived tables a rebuild materialises, in build order.
 STAGING_TABLES = ["stg_cases", "stg_alerts", "stg_runs", "stg_systems", "stg_case_alert_links"]
 FACT_TABLES = ["fact_incidents", "fact_alerts", "fact_automation_runs", "fact_customer_systems"]
 ROLLUP_TABLES = ["kpi_monthly", "alert_volume_by_source_monthly", "alert_reviews_by_shift"]
+# The monthly halves of kpi_monthly: small tables that its spine and its rows both read.
+MONTHLY_PARTS = ["incident_monthly", "alert_monthly"]
 DERIVED_TABLES = STAGING_TABLES + FACT_TABLES + ROLLUP_TABLES
 # The published contract tables exposed to SQL and BI users.
 PUBLISHED_TABLES = FACT_TABLES + ROLLUP_TABLES
@@ -35,10 +37,10 @@ class SocModel:
     """Derived tables over four raw feeds (DataFrames in their raw envelopes).
 
     A feed may also be given as a function returning the DataFrame; it is
-    then scanned only if a requested table needs it.  With ``stage_folder``
-    set, each staging table is written once as Parquet below that folder and
-    read back, so a query combining several facts parses every payload once
-    and still gets column pruning and filter pushdown on the staged rows.
+    then scanned only if a requested table needs it.  The tables named in
+    ``written`` are written once as Parquet and read back, so a query that
+    reads them several times computes them once and still gets column
+    pruning and filter pushdown.
     """
 
     def __init__(
@@ -50,13 +52,13 @@ class SocModel:
         tenant_scoped: bool = False,
         automation_user: str = facts.AUTOMATION_USER,
         auto_close_workflow: str = correlate.AUTO_CLOSE_WORKFLOW,
-        stage_folder: str | None = None,
+        written: Iterable[str] = (),
     ):
         self._sources = {"cases": raw_cases, "alerts": raw_alerts, "runs": raw_runs, "systems": raw_systems}
         self.tenant_scoped = tenant_scoped
         self.automation_user = automation_user
         self.auto_close_workflow = auto_close_workflow
-        self.stage_folder = stage_folder.rstrip("/") if stage_folder else None
+        self.written = frozenset(written)
 
     def _source(self, feed: str) -> DataFrame:
         source = self._sources[feed]
@@ -78,12 +80,8 @@ class SocModel:
     def raw_systems(self) -> DataFrame:
         return self._source("systems")
 
-    def _staged(self, name: str, df: DataFrame) -> DataFrame:
-        if self.stage_folder is None:
-            return df
-        path = f"{self.stage_folder}/{name}-{uuid.uuid4().hex[:8]}"
-        df.write.mode("errorifexists").parquet(path)
-        return df.sparkSession.read.schema(df.schema).parquet(path)
+    def _keep(self, name: str, df: DataFrame) -> DataFrame:
+        return stored(df, f"staging/{name}") if name in self.written else df
 
     @classmethod
     def from_folder(cls, spark: SparkSession, root: str, **options) -> "SocModel":
@@ -120,25 +118,25 @@ class SocModel:
             tenant_scoped=self.tenant_scoped,
             automation_user=self.automation_user,
             auto_close_workflow=self.auto_close_workflow,
-            stage_folder=self.stage_folder,
+            written=self.written,
         )
 
     # staging -------------------------------------------------------------
     @cached_property
     def stg_cases(self) -> DataFrame:
-        return self._staged("stg_cases", normalize.normalize_cases(self.raw_cases))
+        return self._keep("stg_cases", normalize.normalize_cases(self.raw_cases))
 
     @cached_property
     def stg_alerts(self) -> DataFrame:
-        return self._staged("stg_alerts", normalize.normalize_alerts(self.raw_alerts))
+        return self._keep("stg_alerts", normalize.normalize_alerts(self.raw_alerts))
 
     @cached_property
     def stg_runs(self) -> DataFrame:
-        return self._staged("stg_runs", normalize.normalize_runs(self.raw_runs))
+        return self._keep("stg_runs", normalize.normalize_runs(self.raw_runs))
 
     @cached_property
     def stg_systems(self) -> DataFrame:
-        return self._staged("stg_systems", normalize.normalize_systems(self.raw_systems))
+        return self._keep("stg_systems", normalize.normalize_systems(self.raw_systems))
 
     @cached_property
     def stg_case_alert_links(self) -> DataFrame:
@@ -147,13 +145,13 @@ class SocModel:
     # facts ---------------------------------------------------------------
     @cached_property
     def fact_incidents(self) -> DataFrame:
-        return facts.fact_incidents(
+        return self._keep("fact_incidents", facts.fact_incidents(
             self.stg_cases, self.stg_alerts, self.stg_runs, self.automation_user, self.auto_close_workflow
-        )
+        ))
 
     @cached_property
     def fact_alerts(self) -> DataFrame:
-        return facts.fact_alerts(self.stg_alerts, self.stg_systems, self.stg_cases, self.tenant_scoped)
+        return self._keep("fact_alerts", facts.fact_alerts(self.stg_alerts, self.stg_systems, self.stg_cases, self.tenant_scoped))
 
     @cached_property
     def fact_automation_runs(self) -> DataFrame:
@@ -166,11 +164,11 @@ class SocModel:
     # rollups -------------------------------------------------------------
     @cached_property
     def incident_monthly(self) -> DataFrame:
-        return kpis.incident_monthly(self.fact_incidents)
+        return self._keep("incident_monthly", kpis.incident_monthly(self.fact_incidents))
 
     @cached_property
     def alert_monthly(self) -> DataFrame:
-        return kpis.alert_monthly(self.fact_alerts)
+        return self._keep("alert_monthly", kpis.alert_monthly(self.fact_alerts))
 
     @cached_property
     def month_spine(self) -> DataFrame:
@@ -194,10 +192,12 @@ class SocModel:
     def alert_reviews_by_shift(self) -> DataFrame:
         return kpis.alert_reviews_by_shift(self.fact_alerts)
 
-    def stage(self, *names: str) -> "SocModel":
-        """Build the named tables now, concurrently (staging tables are written once when staged)."""
-        with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-            list(pool.map(lambda name: getattr(self, name), names))
+    def write(self) -> "SocModel":
+        """Write the tables named in ``written`` now, those of one layer at the same time."""
+        for layer in (STAGING_TABLES, FACT_TABLES, MONTHLY_PARTS):
+            if names := [name for name in layer if name in self.written]:
+                with ThreadPoolExecutor(max_workers=len(names)) as pool:
+                    list(pool.map(lambda name: getattr(self, name), names))
         return self
 
     def table(self, name: str) -> DataFrame:

@@ -144,7 +144,8 @@ def refresh_after_alert_merge(spark: SparkSession, out: str, merged_alerts: Data
     ``changed_alert_ids`` keep their stored typed row, the changed ones are
     normalised again from ``merged_alerts``, and the case, run and system
     staging tables (and the case links) are shared with the previous version
-    without being rewritten.  Facts and rollups are then rebuilt from staging
+    without being rewritten.  The merged snapshot is published, too, so the
+    next refresh can merge into it.  Facts and rollups are then rebuilt from staging
     and everything is published together, so the result equals a full
     rebuild over the merged snapshot.  Returns the new ``kpi_monthly``.
     """
@@ -152,6 +153,7 @@ def refresh_after_alert_merge(spark: SparkSession, out: str, merged_alerts: Data
     previous = store.current_version()
     version = store.new_version()
     changed = changed_alert_ids.select(changed_alert_ids.columns[0]).toDF("source_alert_id").distinct()
+    merged_alerts = store.write(version, schemas.ALERTS_TABLE, merged_alerts)
     kept = store.read("stg_alerts", previous).join(changed, "source_alert_id", "left_anti")
     renewed = normalize.normalize_alerts(merged_alerts.join(changed, "source_alert_id", "left_semi"))
     stg_alerts = store.write(version, "stg_alerts", kept.unionByName(renewed))
@@ -159,7 +161,7 @@ def refresh_after_alert_merge(spark: SparkSession, out: str, merged_alerts: Data
     staged = {t: store.read(t, previous) for t in unchanged}
     staged["stg_alerts"] = stg_alerts
     _build_from_staging(store, version, staged, links_written=True)
-    store.publish(version, DERIVED_TABLES, shared_from=previous, shared=unchanged)
+    store.publish(version, [schemas.ALERTS_TABLE, *[t for t in DERIVED_TABLES if t not in unchanged]])
     return store.read("kpi_monthly", version)
 
 

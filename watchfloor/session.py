@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job applies before building a plan.
 #  - UTC session zone: calendar buckets, shifts and zoneless vendor times are UTC.
@@ -53,16 +53,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def has_shared_folder(spark: SparkSession) -> bool:
-    """Whether the session names a shared checkpoint folder."""
-    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
-
-
 def job_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/watchfloor/{job}/{uuid.uuid4().hex}"
 
 
+def stored(rows: DataFrame, job: str) -> DataFrame:
+    """Write rows as a table below the shared checkpoint folder and read them back.
+
+    Like a checkpoint, but compressed, by column, and of known size, so that
+    Spark can choose its joins by it.  The folder belongs to the checkpoint
+    folder and goes when the cluster clears that.
+    """
+    folder = job_folder(rows.sparkSession, job)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` use the shared folder named by the session."""
     if not spark.sparkContext.getCheckpointDir():

@@ -7,8 +7,8 @@ Spark's commit protocol, so a half-written manifest file never becomes
 visible).  Readers take the newest version listed in the manifest, so they
 see either the complete previous set or the complete new one, never a mix,
 and a stopped or failed run leaves the previous version readable.  Versions
-are never rewritten in place; nothing is deleted.  A version may share an
-unchanged table with an earlier one: the manifest records where each
+are never rewritten in place; nothing is deleted.  A version keeps the tables
+of the one before that it does not replace: the manifest records where each
 table's files are.
 """
 
@@ -19,6 +19,7 @@ import time
 import uuid
 from collections.abc import Iterable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,16 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+def read_if_present(spark: SparkSession, schema: T.StructType, path: str) -> DataFrame | None:
+    """A Parquet table, or None if its folder does not exist yet; other errors are raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class NoPublishedVersion(LookupError):
     """The store has no complete version yet."""
 
@@ -85,38 +96,33 @@ class VersionedStore:
         # schema restores the table's own column order and types.
         return self.spark.read.schema(schema).parquet(self.path(version, table)).select(*schema.fieldNames())
 
-    def publish(self, version: str, tables: Iterable[str], shared_from: str | None = None,
-                shared: Iterable[str] = ()) -> DataFrame:
-        """Make ``version`` current; returns (table_name, row_count) per table in order.
+    def publish(self, version: str, tables: Iterable[str]) -> DataFrame:
+        """Make ``version`` current; returns (table_name, row_count) of the given tables in order.
 
-        Tables named in ``shared`` are not rewritten: the new version refers
-        to their stored files in version ``shared_from``.
+        Tables of the version before that are not given stay published: the
+        new version refers to their stored files.
         """
-        shared = set(shared)
-        previous = {}
-        if shared:
-            for row in self._manifest().where(F.col("version") == shared_from).collect():
-                previous[row["table_name"]] = row
+        tables = list(tables)
+        manifest = self._manifest()
+        kept = []
+        if manifest is not None:
+            before = self.current_version()
+            kept = manifest.where((F.col("version") == before) & ~F.col("table_name").isin(tables)).orderBy("position").collect()
         rows = []
         for position, table in enumerate(tables):
-            if table in shared:
-                old = previous[table]
-                rows.append((version, table, old["row_count"], position, old["schema_json"], old["location"]))
-                continue
             schema = self._schemas.get((version, table)) or self.spark.read.parquet(self.path(version, table)).schema
             count = self._counts.get((version, table))
             if count is None:
                 count = self.spark.read.schema(schema).parquet(self.path(version, table)).count()
             rows.append((version, table, count, position, schema.json(), self.path(version, table)))
-        manifest = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
-        manifest.coalesce(1).write.mode("append").parquet(self.manifest_path)
-        return manifest.orderBy("position").select("table_name", "row_count")
+        for position, old in enumerate(kept, len(tables)):
+            rows.append((version, old["table_name"], old["row_count"], position, old["schema_json"], old["location"]))
+        added = self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
+        added.coalesce(1).write.mode("append").parquet(self.manifest_path)
+        return added.where(F.col("position") < len(tables)).orderBy("position").select("table_name", "row_count")
 
     def _manifest(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(MANIFEST_SCHEMA).parquet(self.manifest_path)
-        except Exception:  # no manifest written yet
-            return None
+        return read_if_present(self.spark, MANIFEST_SCHEMA, self.manifest_path)
 
     def current_version(self) -> str:
         """The newest published version."""
