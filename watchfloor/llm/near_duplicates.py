@@ -8,10 +8,11 @@ overlap of a pair is then counted in every fragment by itself and summed.
 
 Groups of near copies are never expanded into all their pairs.  A first
 round tests every document against a hub, the most typical set around it,
-and merges what links.  The second round tests every remaining candidate pair
-whose ends still lie in different groups, so the groups are exactly those of
-the full join.  Small sketches rule out most of those pairs: two sets differ
-by at least as many shingles as their sketches do in bits.
+and merges what links.  Among the candidate pairs between different groups,
+small sketches rule out most: two sets differ by at least as many shingles as
+their sketches do in bits.  The second round tests each document's nearest
+partner by sketch, and the last round every pair whose ends still lie in
+different groups, so the groups are exactly those of the full join.
 """
 
 from __future__ import annotations
@@ -24,9 +25,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from watchfloor.llm.session import stored
 from watchfloor.llm.words import shingle_sets
 from watchfloor.operators.components import connected_components
+from watchfloor.session import stored
 
 # Shingles kept by one task, and in all, when looking for the frequent ones.
 SUMMARY_SIZE = 100_000
@@ -65,7 +66,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         return _linked(stored(pairs, "near_duplicates"), documents, shingle_words, percent, fragments)
 
     links = linked(_to_hubs(shared)).checkpoint()
-    links = links.unionByName(linked(_similar(_crossing(shared, connected_components(links), percent), sets, percent)))
+    pairs = stored(_similar(_crossing(shared, connected_components(links), percent), sets, percent), "near_duplicates")
+    links = links.unionByName(linked(_nearest(pairs))).checkpoint()
+    links = links.unionByName(linked(_apart(pairs, connected_components(links))))
     groups = connected_components(links)
 
     group = F.coalesce("component", "node")
@@ -201,17 +204,26 @@ def _shared_prefixes(documents: DataFrame, width: int, percent: int,
         lambda batches: _prefixes(batches, width, percent, *frequent.value),
         "node bigint, n int, typical smallint, prefix array<bigint>",
     )
-    rows = prefixes.select("node", "n", "typical", F.posexplode("prefix").alias("place", "shingle"))
-    order = Window.partitionBy("shingle").orderBy(F.desc("typical"), "node")
-    hub = F.first(F.struct("n", "place", "node")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # One number holds all that is not random, which halves what the shuffle moves besides the hashes.
+    rows = prefixes.select("node", "n", "typical", F.posexplode("prefix").alias("place", "shingle")).select(
+        "node", "shingle", F.expr("shiftleft(CAST(typical AS BIGINT), 48) + shiftleft(CAST(n AS BIGINT), 24) + place").alias("key")
+    )
+    order = Window.partitionBy("shingle").orderBy(F.desc("key"), "node")
+    hub = F.first(F.struct("key", "node")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     rows = rows.withColumn("hub", hub).withColumn("after", F.lead("node").over(order)).where(
         (F.col("hub.node") != F.col("node")) | (F.col("after") != F.col("node"))
     )
-    first, second = F.least("hub", F.struct("n", "place", "node")), F.greatest("hub", F.struct("n", "place", "node"))
+
+    def unpacked(key: Column, node: Column) -> Column:
+        low = F.lit((1 << 24) - 1)
+        return F.struct(F.shiftright(key, 24).bitwiseAND(low).cast("int").alias("n"),
+                        key.bitwiseAND(low).cast("int").alias("place"), node.alias("node"))
+
+    rows = rows.select("shingle", unpacked(F.col("key"), F.col("node")).alias("own"),
+                       unpacked(F.col("hub.key"), F.col("hub.node")).alias("hub"))
+    first, second = F.least("hub", "own"), F.greatest("hub", "own")
     fits = _can_link(percent, first["n"], first["place"], second["n"], second["place"])
-    return rows.select(
-        "node", "n", "place", "shingle", F.when(fits & (F.col("hub.node") != F.col("node")), F.col("hub")).alias("hub")
-    )
+    return rows.select("own.*", "shingle", F.when(fits & (F.col("hub.node") != F.col("own.node")), F.col("hub")).alias("hub"))
 
 
 def _can_link(percent: int, n1: Column, place1: Column, n2: Column, place2: Column) -> Column:
@@ -237,7 +249,25 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
     bits = F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     apart = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
-    return both.where((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select(pairs.columns)
+    return both.select(*pairs.columns, apart.alias("apart")).where(
+        (100 + percent) * F.col("apart") <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    )
+
+
+def _nearest(pairs: DataFrame) -> DataFrame:
+    """For each end of a pair, the pair that is closest by sketch."""
+    pair = F.struct("a", "n_a", "b", "n_b")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node"), "apart", pair.alias("pair"))
+    return ends.groupBy("node").agg(F.min(F.struct("apart", "pair")).alias("least")).select("least.pair.*").distinct()
+
+
+def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs whose ends lie in different groups."""
+    known = pairs
+    for end in ("a", "b"):
+        group = groups.withColumnsRenamed({"node": end, "component": f"group_{end}"})
+        known = known.join(group, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
+    return known.where(F.col("group_a") != F.col("group_b")).select("a", "n_a", "b", "n_b")
 
 
 def _marks(nodes: DataFrame) -> np.ndarray:
@@ -288,10 +318,10 @@ def _segments(documents: DataFrame, nodes: DataFrame, width: int, fragments: int
 
 def _linked(pairs: DataFrame, documents: DataFrame, width: int, percent: int, fragments: int) -> DataFrame:
     """The pairs that reach the similarity: overlaps are counted per fragment and summed per pair."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    segments = _segments(documents, nodes, width, fragments)
-    left = segments.select(F.col("node").alias("a"), "fragment", F.col("part").alias("part_a"))
-    right = segments.select(F.col("node").alias("b"), "fragment", F.col("part").alias("part_b"))
+    left, right = (
+        _segments(documents, pairs.select(F.col(end).alias("node")), width, fragments)
+        .withColumnsRenamed({"node": end, "part": f"part_{end}"}) for end in ("a", "b")
+    )
     pair = ["a", "n_a", "b", "n_b"]
     partial = pairs.join(left, "a").join(right, ["b", "fragment"]).groupBy(*pair, "fragment").agg(
         F.max(F.size(F.array_intersect("part_a", "part_b"))).alias("overlap")
