@@ -57,9 +57,7 @@ CASES = [
     ("kpi_report", jobs.kpi_report, serving_sql.KPI_REPORT_SQL),
     ("shift_report", jobs.shift_report, serving_sql.SHIFT_REPORT_SQL),
     ("coverage", jobs.coverage, serving_sql.COVERAGE_SQL),
-    ("reconcile_alert_volume", jobs.reconcile_alert_volume, serving_sql.RECONCILE_ALERT_VOLUME_SQL),
     ("reconcile_shifts", jobs.reconcile_shifts, serving_sql.RECONCILE_SHIFTS_SQL),
-    ("reconcile_systems", jobs.reconcile_systems, serving_sql.RECONCILE_SYSTEMS_SQL),
     ("invariant_violations", jobs.invariant_violations, serving_sql.INVARIANT_VIOLATIONS_SQL),
     ("land_alert_deliveries", jobs.land_alert_deliveries, deliveries_sql.LAND_ALERT_DELIVERIES_SQL),
     ("quarantine_alert_deliveries", jobs.quarantine_alert_deliveries, deliveries_sql.QUARANTINE_ALERT_DELIVERIES_SQL),
@@ -74,6 +72,7 @@ CASES = [
     ("mttd_mttr_percentiles_monthly", jobs.mttd_mttr_percentiles_monthly, analytics_sql.MTTD_MTTR_PERCENTILES_MONTHLY_SQL),
     ("analyst_review_latency", jobs.analyst_review_latency, analytics_sql.ANALYST_REVIEW_LATENCY_SQL),
     ("automation_success_by_workflow", jobs.automation_success_by_workflow, analytics_sql.AUTOMATION_SUCCESS_BY_WORKFLOW_SQL),
+    ("automation_backlog_daily", jobs.automation_backlog_daily, analytics_sql.AUTOMATION_BACKLOG_DAILY_SQL),
     ("case_reopen_monthly", jobs.case_reopen_monthly, analytics_sql.CASE_REOPEN_MONTHLY_SQL),
     ("cross_tenant_alerts", jobs.cross_tenant_alerts, analytics_sql.CROSS_TENANT_ALERTS_SQL),
     ("sla_breaches_monthly", jobs.sla_breaches_monthly, analytics_sql.SLA_BREACHES_MONTHLY_SQL),

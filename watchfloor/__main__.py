@@ -20,12 +20,12 @@ from watchfloor.plans import jobs
 
 
 def available_jobs() -> dict:
-    """Every job of ``watchfloor.plans.jobs``: public functions of (spark, root)."""
+    """Every job of ``watchfloor.plans.jobs``: public functions of (spark, root), some with a store."""
     found = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "root"]:
+        if list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]:
             found[name] = fn
     return found
 
@@ -35,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?", help="job name, e.g. kpi_monthly")
     parser.add_argument("--raw", help="folder holding the raw tables")
     parser.add_argument("--out", help="where to write the result")
+    parser.add_argument("--store", help="folder of the table store that landing and rebuild jobs publish in")
     parser.add_argument("--format", default="parquet", help="output file format (default parquet)")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
@@ -47,8 +48,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"unknown job {args.job!r}; see --list")
     if not args.raw or not args.out:
         parser.error("--raw and --out are required")
+    options = {"store": args.store} if args.store else {}
+    if options and "store" not in inspect.signature(registry[args.job]).parameters:
+        parser.error(f"{args.job} publishes no tables, so it takes no --store")
     spark = SparkSession.builder.appName(f"watchfloor-{args.job}").getOrCreate()
-    registry[args.job](spark, args.raw).write.mode("overwrite").format(args.format).save(args.out)
+    registry[args.job](spark, args.raw, **options).write.mode("overwrite").format(args.format).save(args.out)
     return 0
 
 

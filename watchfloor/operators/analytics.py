@@ -180,6 +180,41 @@ def systems_daily_coverage(fact_systems: DataFrame, first_day: dt.date | str = "
     )
 
 
+def automation_backlog_daily(run_states: DataFrame) -> DataFrame:
+    """Runs still open at 23:59:59 UTC of each day per workflow, and the start of the oldest one.
+
+    A run without an end is open from its start on while it reports
+    ``EXECUTING`` or ``WAITING``.  Days run from the first to the last date
+    on which any run started or ended.  Runs are first counted by their first
+    and last open day, so the work grows with the days and not with the runs.
+    """
+    start, end = F.col("started_at"), F.col("ended_at")
+    dates = F.explode(F.array(utc_date(start), utc_date(end)))
+    span = run_states.select("workflow_name", dates.alias("day")).groupBy("workflow_name").agg(
+        F.min("day").alias("first"), F.max("day").alias("last")
+    )
+    everywhere = Window.partitionBy()  # one row per workflow
+    span = span.select("workflow_name", F.min("first").over(everywhere).alias("first"), F.max("last").over(everywhere).alias("last"))
+    grid = span.where("first IS NOT NULL").select("workflow_name", F.explode(F.sequence("first", "last")).alias("day"))
+
+    last_day = span.agg(F.max("last")).scalar()
+    open_days = run_states.select(
+        "workflow_name", "started_at", utc_date(start).alias("first"),
+        F.when(end.isNotNull(), F.date_sub(utc_date(end), 1)).when(
+            F.col("status").isin("EXECUTING", "WAITING"), last_day).alias("last"),
+    ).where(F.col("first") <= F.col("last"))
+    counts = open_days.groupBy("workflow_name", "first", "last").agg(
+        F.count(F.lit(1)).alias("runs"), F.min("started_at").alias("oldest")
+    ).select("workflow_name", F.explode(F.sequence("first", "last")).alias("day"), "runs", "oldest")
+    backlog = counts.groupBy(F.col("workflow_name").alias("of"), F.col("day").alias("on")).agg(
+        F.sum("runs").alias("open_runs"), F.min("oldest").alias("oldest_started_at")
+    )
+    same = F.col("workflow_name").eqNullSafe(F.col("of")) & (F.col("day") == F.col("on"))
+    return grid.join(backlog, same, "left").select(
+        "workflow_name", "day", F.coalesce("open_runs", F.lit(0)).cast("long").alias("open_runs"), "oldest_started_at"
+    )
+
+
 def mttd_mttr_percentiles_monthly(fact_incidents: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of MTTD and MTTR per tenant and month of opening."""
     keyed = fact_incidents.select(

@@ -236,3 +236,30 @@ GROUP BY 1, 2, 3, 4
 """,
     PUBLISHED_VIEWS,
 )
+
+AUTOMATION_BACKLOG_DAILY_SQL = """
+WITH runs AS (
+    SELECT payload->>'$.workflow.name' AS workflow_name,
+           payload->>'$.status' AS status,
+           to_timestamp(CAST(payload->>'$.started_at' AS BIGINT)) AS started_at,
+           to_timestamp(CAST(payload->>'$.completed_at' AS BIGINT)) AS ended_at
+    FROM shuffle_runs
+),
+span AS (
+    SELECT CAST(least(min(started_at), min(ended_at)) AS DATE) AS first_day,
+           CAST(greatest(max(started_at), max(ended_at)) AS DATE) AS last_day
+    FROM runs
+),
+grid AS (
+    SELECT workflow_name, CAST(day AS DATE) AS day
+    FROM (SELECT DISTINCT workflow_name FROM runs), span, generate_series(first_day, last_day, INTERVAL 1 DAY) AS days(day)
+)
+SELECT g.workflow_name, g.day, count(r.started_at) AS open_runs, min(r.started_at) AS oldest_started_at
+FROM grid AS g
+LEFT JOIN runs AS r
+  ON r.workflow_name IS NOT DISTINCT FROM g.workflow_name
+ AND r.started_at < g.day + INTERVAL 1 DAY
+ AND (r.ended_at >= g.day + INTERVAL 1 DAY AND r.ended_at > r.started_at
+      OR r.ended_at IS NULL AND r.status IN ('EXECUTING', 'WAITING'))
+GROUP BY g.workflow_name, g.day
+"""

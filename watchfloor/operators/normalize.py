@@ -345,6 +345,18 @@ def normalize_runs(raw_runs: DataFrame) -> DataFrame:
     )
 
 
+def run_states(raw_runs: DataFrame) -> DataFrame:
+    """Workflow, start, end and the status as reported for every automation run."""
+    parsed = parse_once(raw_runs, [], {"p": parse_strict(F.col("payload"), schemas.RUN_PAYLOAD, "run payload")})
+    p = F.col("p")
+    return parsed.select(
+        p["workflow"]["name"].alias("workflow_name"),
+        from_epoch_seconds(p["started_at"].cast("long")).alias("started_at"),
+        from_epoch_seconds(p["completed_at"].cast("long")).alias("ended_at"),
+        p["status"].alias("status"),
+    )
+
+
 # ------------------------------------------------------------------------- systems
 
 

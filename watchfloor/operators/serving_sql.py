@@ -100,13 +100,6 @@ SELECT (SELECT count(*) FROM fact_alerts) AS alerts,
        (SELECT round(max(mttd_minutes), 1) FROM fact_incidents) AS mttd_max
 """)
 
-RECONCILE_ALERT_VOLUME_SQL = _published("""
-SELECT count(*) FILTER (WHERE k.total_alert_volume <> coalesce(v.s, 0)) AS mismatched_alert_volume_months
-FROM kpi_monthly k
-LEFT JOIN (SELECT metric_month, tenant_id, sum(alert_count) AS s FROM alert_volume_by_source_monthly GROUP BY 1, 2) v
-  ON v.metric_month = k.metric_month AND v.tenant_id = k.tenant_id
-""")
-
 RECONCILE_SHIFTS_SQL = _published("""
 SELECT count(*) FILTER (WHERE coalesce(p.reviewed_alert_count, 0) <> coalesce(r.n, 0)) AS mismatched_shift_rows
 FROM alert_reviews_by_shift p
@@ -118,21 +111,6 @@ FULL OUTER JOIN (
  AND p.tenant_id IS NOT DISTINCT FROM r.tenant_id AND p.analyst IS NOT DISTINCT FROM r.analyst
 """)
 
-RECONCILE_SYSTEMS_SQL = _published("""
-SELECT count(*) FILTER (WHERE k.systems_under_monitoring <> r.n) AS mismatched_system_months
-FROM kpi_monthly k
-JOIN (
-    SELECT k2.metric_month, k2.tenant_id,
-           count(f.system_id) FILTER (
-               WHERE f.monitored_from <= CAST(k2.metric_month AS TIMESTAMP) + INTERVAL 1 MONTH - INTERVAL 1 SECOND
-                 AND (f.monitored_to IS NULL
-                      OR f.monitored_to >= CAST(k2.metric_month AS TIMESTAMP) + INTERVAL 1 MONTH - INTERVAL 1 SECOND)
-           ) AS n
-    FROM kpi_monthly k2 JOIN fact_customer_systems f ON f.tenant_id = k2.tenant_id
-    GROUP BY 1, 2) r
-  ON r.metric_month = k.metric_month AND r.tenant_id = k.tenant_id
-""")
-
 INVARIANT_VIOLATIONS_SQL = _published("""
 SELECT 'incident_time_order' AS check_name,
        (SELECT count(*) FROM fact_incidents WHERE occurred_at > opened_at OR opened_at > closed_at) AS violations

@@ -511,6 +511,11 @@ def automation_success_by_workflow(spark: SparkSession, root: str) -> DataFrame:
     return analytics.automation_success_by_workflow(_model(spark, root, "stg_cases", "stg_runs").fact_automation_runs)
 
 
+def automation_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Automation runs still open at the end of each day per workflow, to spot stuck playbooks."""
+    return analytics.automation_backlog_daily(normalize.run_states(_raw(spark, root, schemas.RUNS_TABLE)))
+
+
 def case_reopen_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Reopened cases per tenant and month of the latest opening."""
     return analytics.case_reopen_monthly(normalize.case_history_bounds(_raw(spark, root, schemas.CASES_TABLE)))
