@@ -45,7 +45,8 @@ def test_drill_filters_reach_the_scan(spark):
     rows = raw.where(raw["tenant_id"].isin(["tenant-orchid", "tenant-fjord"])).select("source_alert_id")
     text = plan(rows)
     assert "PushedFilters: [In(tenant_id, [tenant-fjord,tenant-orchid])]" in text
-    assert "ReadSchema: struct<source_alert_id:string,tenant_id:string>" in text
+    # The envelope is always read, to notice a file without one of its columns; the large payload is not.
+    assert "payload" not in text
 
 
 def test_top_k_uses_group_limit_before_shuffle(model):

@@ -16,6 +16,7 @@ from watchfloor.operators.components import connected_components
 from watchfloor.operators.normalize import normalize_runs
 from watchfloor.operators.percentiles import exact_percentiles
 from watchfloor.schemas import RAW_SCHEMAS
+from watchfloor.sources.raw import read_raw, table_path
 from watchfloor.sources.store import VersionedStore, read_if_present
 
 START = dt.datetime(2026, 1, 5)
@@ -84,6 +85,26 @@ def test_a_version_keeps_the_tables_it_does_not_replace(spark, tmp_path):
     assert {t: store.read(t).first().v for t in "abc"} == {"a": 5, "b": 3, "c": 4}
 
 
+@pytest.mark.parametrize("fmt", ["parquet", "json"])
+@pytest.mark.parametrize("column", ["tenant_id", "source_event_time", "payload"])
+def test_one_file_without_a_declared_column_fails_the_read(spark, tmp_path, fmt, column):
+    path = table_path(str(tmp_path), "siem_alerts", fmt)
+    rows = spark.createDataFrame([("a", None, "p", START, START, None), ("b", "t", "q", None, START, "{}")], RAW_SCHEMAS["siem_alerts"])
+    writer = rows.coalesce(1).write.option("ignoreNullFields", "false")
+    writer.format(fmt).save(path)
+    assert {r.source_alert_id: (r.tenant_id, r.payload) for r in read_raw(spark, path, "siem_alerts", fmt).collect()} == {
+        "a": (None, None), "b": ("t", "{}")}
+    rows.drop(column).coalesce(1).write.option("ignoreNullFields", "false").mode("append").format(fmt).save(path)
+    with pytest.raises(Exception, match=f"(?i)column {column}"):
+        read_raw(spark, path, "siem_alerts", fmt).collect()
+
+
+def test_filters_still_reach_the_files(spark, small_dir):
+    alerts = read_raw(spark, table_path(small_dir, "siem_alerts"), "siem_alerts").where("source_product = 'FortiEDR'")
+    plan = alerts.select("source_alert_id")._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(source_product,FortiEDR)" in plan and "payload" not in plan
+
+
 def test_only_a_missing_folder_counts_as_no_table(spark, tmp_path):
     schema = spark.range(1).schema
     assert read_if_present(spark, schema, str(tmp_path / "none")) is None

@@ -20,6 +20,11 @@ class RawContractError(ValueError):
     """A feed breaks the raw contract (duplicate id, NULL envelope column, bad JSON)."""
 
 
+# What a reader puts in place of a column that a file lacks.  NULLs that a file stores stay NULL.
+MISSING_TEXT = "(column missing from file 5b1f7c1e)"
+MISSING_TIME = "0001-01-01 00:00:01"
+MISSING_NUMBER = -(1 << 62)
+
 FILE_SUFFIXES = {"parquet": "parquet", "json": "jsonl"}
 
 
@@ -31,18 +36,51 @@ def table_path(root: str, table: str, fmt: str = "parquet") -> str:
 def read_raw(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Scan a raw table by its declared schema.
 
-    Parquet files must hold every declared column with the declared type
+    Every file must hold every declared column with the declared type
     (timestamps as UTC instants); otherwise the read fails instead of turning
     a changed source shape into NULLs.  Undeclared extra columns are not
     returned and the payload stays unparsed text.  ``fmt="json"`` reads JSON
     Lines with the declared schema in FAILFAST mode.
     """
     declared = RAW_SCHEMAS[table] if table in RAW_SCHEMAS else _other_schema(table)
+    reader = spark.read.schema(with_markers(declared))
     if fmt == "json":
-        return spark.read.schema(declared).option("mode", "FAILFAST").json(path)
-    stored = spark.read.format(fmt).load(path)
-    _check_schema(stored.schema, declared, table)
-    return stored.select(*declared.fieldNames())
+        return without_gaps(reader.option("mode", "FAILFAST").json(path), declared)
+    _check_schema(spark.read.format(fmt).load(path).schema, declared, table)
+    return without_gaps(reader.format(fmt).load(path), declared)
+
+
+def with_markers(declared: T.StructType) -> T.StructType:
+    """The schema with a marker as the value of each column that a file lacks."""
+    fields = []
+    for field in declared.fields:
+        literal = {
+            T.StringType(): f"'{MISSING_TEXT}'", T.TimestampType(): f"TIMESTAMP '{MISSING_TIME}Z'", T.LongType(): f"{MISSING_NUMBER}L",
+        }[field.dataType]
+        fields.append(T.StructField(field.name, field.dataType, metadata={"CURRENT_DEFAULT": literal, "EXISTS_DEFAULT": literal}))
+    return T.StructType(fields)
+
+
+def without_gaps(rows: DataFrame, declared: T.StructType) -> DataFrame:
+    """The declared columns of rows read ``with_markers``; a marker fails the job.
+
+    The envelope is checked by a filter, so that other filters still reach
+    the files.  The payload is checked where it is read, so that it is not
+    read for the check alone.
+    """
+    markers = {T.StringType(): F.lit(MISSING_TEXT), T.TimestampType(): F.lit(f"{MISSING_TIME}Z").cast("timestamp"),
+               T.LongType(): F.lit(MISSING_NUMBER)}
+    columns = []
+    for field in declared.fields:
+        column = F.col(field.name)
+        gap = F.coalesce(column == markers[field.dataType], F.lit(False))
+        error = F.raise_error(F.lit(f"a file lacks the declared column {field.name}"))
+        if field.name == "payload":
+            columns.append(F.when(gap, error).otherwise(column).alias(field.name))
+        else:
+            rows = rows.where(F.when(gap, error.cast("boolean")).otherwise(True))
+            columns.append(column.alias(field.name, metadata={}))
+    return rows.select(*columns)
 
 
 def _other_schema(table: str) -> T.StructType:
