@@ -17,6 +17,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from watchfloor.plans import jobs
+from watchfloor.sources.store import VersionedStore
 
 
 def available_jobs() -> dict:
@@ -34,6 +35,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="watchfloor", description="Run a watchfloor job and write its result.")
     parser.add_argument("job", nargs="?", help="job name, e.g. kpi_monthly")
     parser.add_argument("--raw", help="folder holding the raw tables")
+    parser.add_argument("--published", help="in place of --raw: folder of a table store whose published tables are read")
     parser.add_argument("--out", help="where to write the result")
     parser.add_argument("--store", help="folder of the table store that landing and rebuild jobs publish in")
     parser.add_argument("--format", default="parquet", help="output file format (default parquet)")
@@ -46,13 +48,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see --list")
-    if not args.raw or not args.out:
-        parser.error("--raw and --out are required")
+    if bool(args.raw) == bool(args.published) or not args.out:
+        parser.error("--out and one of --raw and --published are required")
     options = {"store": args.store} if args.store else {}
     if options and "store" not in inspect.signature(registry[args.job]).parameters:
         parser.error(f"{args.job} publishes no tables, so it takes no --store")
     spark = SparkSession.builder.appName(f"watchfloor-{args.job}").getOrCreate()
-    registry[args.job](spark, args.raw, **options).write.mode("overwrite").format(args.format).save(args.out)
+    source = args.raw or VersionedStore(spark, args.published)
+    registry[args.job](spark, source, **options).write.mode("overwrite").format(args.format).save(args.out)
     return 0
 
 

@@ -2,7 +2,8 @@
 
 Every job reads the raw tables stored as ``<root>/<table>.parquet``, builds
 its result with the library's operators and returns a DataFrame; it does
-not collect.  Jobs that write (landing, rebuild, streaming) put their
+not collect.  Jobs over derived tables also take a ``VersionedStore`` in place
+of the folder and then read what is published there.  Jobs that write (landing, rebuild, streaming) put their
 output in a fresh folder below the cluster's shared checkpoint folder
 (``spark.checkpoint.dir``) and return the stored result.
 """
@@ -26,13 +27,15 @@ from watchfloor.streaming import deliveries, snapshot
 KPI_INPUTS = ("stg_cases", "stg_alerts", "stg_systems", "incident_monthly", "alert_monthly")
 
 
-def _model(spark: SparkSession, root: str, *written: str, **options) -> SocModel:
+def _model(spark: SparkSession, root: str | VersionedStore, *written: str, **options) -> SocModel:
     """The table model over ``root``, with the tables in ``written`` stored because the query reads them repeatedly.
 
     They lie below the shared checkpoint folder and go when the cluster
-    clears that.
+    clears that.  Over a store, its published tables are read as they are.
     """
     configure(spark)
+    if isinstance(root, VersionedStore):
+        return SocModel.from_store(root)
     return SocModel.from_folder(spark, root, written=written, **options).write()
 
 

@@ -18,6 +18,7 @@ from watchfloor import schemas
 from watchfloor.operators import correlate, facts, kpis, normalize
 from watchfloor.session import stored
 from watchfloor.sources.raw import read_raw, table_path
+from watchfloor.sources.store import VersionedStore
 
 # The derived tables a rebuild materialises, in build order.
 STAGING_TABLES = ["stg_cases", "stg_alerts", "stg_runs", "stg_systems", "stg_case_alert_links"]
@@ -98,6 +99,14 @@ class SocModel:
             **options,
         )
 
+    @classmethod
+    def from_store(cls, store: VersionedStore) -> "SocModel":
+        """Model over the published tables of a store; only what it lacks is derived from its raw tables."""
+        published = store.read_all()
+        model = cls(*[lambda table=table: published[table] for table in schemas.RAW_SCHEMAS])
+        vars(model).update({name: published[name] for name in DERIVED_TABLES if name in published})
+        return model
+
     @classmethod
     def from_feeds(cls, raw: dict[str, DataFrame], **options) -> "SocModel":
         return cls(

@@ -165,14 +165,23 @@ def refresh_after_alert_merge(spark: SparkSession, out: str, merged_alerts: Data
     return store.read("kpi_monthly", version)
 
 
-def register_views(spark: SparkSession, store: VersionedStore, version: str | None = None) -> DataFrame:
+def register_views(spark: SparkSession, store: VersionedStore, version: str | None = None,
+                   database: str | None = None) -> DataFrame:
     """Register the seven published tables as temporary views; returns their names.
 
+    With ``database`` they become views of the catalog over the stored
+    files, so other sessions and BI tools see them, too.
+
     Raw and staging tables stay unregistered.  Each view reads the stored
     table of one version, so a later rebuild does not change what an open
     session's views return until they are registered again.
     """
-    version = version or store.current_version()
+    tables = store.read_all(version)
     for table in PUBLISHED_TABLES:
-        store.read(table, version).createOrReplaceTempView(table)
+        if database is None:
+            tables[table].createOrReplaceTempView(table)
+        else:
+            files = store.location(table, version)
+            columns = ", ".join(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in tables[table].schema)
+            spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{table}` AS SELECT {columns} FROM parquet.`{files}`")
     return spark.createDataFrame([(t,) for t in PUBLISHED_TABLES], "view_name string")

@@ -141,10 +141,24 @@ class VersionedStore:
     def read(self, table: str, version: str | None = None) -> DataFrame:
         """A table of a published version (default: the current one)."""
         version = version or self.current_version()
-        manifest = self._manifest()
-        found = manifest.where((F.col("version") == version) & (F.col("table_name") == table)).select(
-            "schema_json", "location").first()
+        found = self.read_all(version).get(table)
         if found is None:
             raise NoPublishedVersion(f"{self.root}: table {table} in version {version}")
-        schema = T.StructType.fromJson(json.loads(found["schema_json"]))
-        return self.spark.read.schema(schema).parquet(found["location"]).select(*schema.fieldNames())
+        return found
+
+    def location(self, table: str, version: str | None = None) -> str:
+        """The folder with the files of a published table."""
+        version = version or self.current_version()
+        found = self._manifest().where((F.col("version") == version) & (F.col("table_name") == table)).first()
+        if found is None:
+            raise NoPublishedVersion(f"{self.root}: table {table} in version {version}")
+        return found["location"]
+
+    def read_all(self, version: str | None = None) -> dict[str, DataFrame]:
+        """All tables of a published version (default: the current one) by name."""
+        version = version or self.current_version()
+        tables = {}
+        for row in self._manifest().where(F.col("version") == version).collect():
+            schema = T.StructType.fromJson(json.loads(row["schema_json"]))
+            tables[row["table_name"]] = self.spark.read.schema(schema).parquet(row["location"]).select(*schema.fieldNames())
+        return tables
