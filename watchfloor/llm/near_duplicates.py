@@ -339,11 +339,13 @@ def _crossing(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     rows = shared.select("node", "n", "place", "shingle").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
+    # Few shingles occur in more than one group.  Only their rows go on.
+    same = Window.partitionBy("shingle")
+    rows = rows.withColumn("least", F.min("component").over(same)).withColumn("most", F.max("component").over(same))
+    rows = stored(rows.where("least != most").drop("least", "most"), "near_duplicates")
     counts = rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("rows"))
-    mixed = counts.groupBy("shingle").agg(
-        F.max_by("component", F.struct("rows", "component")).alias("main"), F.count(F.lit(1)).alias("groups")
-    ).where(F.col("groups") > 1).select("shingle", "main")
-    rows = rows.join(mixed, "shingle")
+    main = counts.groupBy("shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("main"))
+    rows = rows.join(main, "shingle")
     one = rows.where(F.col("component") != F.col("main")).drop("main").alias("x")
     two = rows.alias("y")
     x_first = F.struct("x.n", "x.node") < F.struct("y.n", "y.node")
