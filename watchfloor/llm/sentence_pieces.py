@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -178,8 +179,11 @@ def encode_documents(documents: DataFrame, proto: bytes, chunk_chars: int = CHUN
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=proto)
         for batch in batches:
-            ids = processor.encode([text or "" for text in batch["text"].to_pylist()], num_threads=1)
-            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(ids, pa.list_(pa.int32()))], ["row", "token_ids"])
+            texts = [text or "" for text in batch["text"].to_pylist()]
+            ids = processor.encode(texts, out_type="numpy", num_threads=1) if texts else []
+            offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(offsets, np.concatenate([np.zeros(0, np.int32), *ids]))
+            yield pa.RecordBatch.from_arrays([batch["row"], lists], ["row", "token_ids"])
 
     short = rows.where(~giant).mapInArrow(encode, f"row {kind}, token_ids array<int>")
     long = stored(rows.where(giant).withColumn("key", F.monotonically_increasing_id()), "sentence_pieces")
@@ -247,7 +251,9 @@ def decode_documents(encoded: DataFrame, proto: bytes) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = SentencePieceProcessor(model_proto=proto)
         for batch in batches:
-            texts = [processor.decode(ids) if ids else "" for ids in batch["token_ids"].to_pylist()]
+            ids = batch["token_ids"].flatten().to_numpy()
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(batch["token_ids"]), 0).to_numpy())
+            texts = [processor.decode(part) if len(part) else "" for part in np.split(ids, ends)[:-1]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(decode, StructType([*encoded.schema.fields, StructField("decoded", StringType())]))
