@@ -194,7 +194,9 @@ def automation_backlog_daily(run_states: DataFrame) -> DataFrame:
         F.min("day").alias("first"), F.max("day").alias("last")
     )
     everywhere = Window.partitionBy()  # one row per workflow
-    span = span.select("workflow_name", F.min("first").over(everywhere).alias("first"), F.max("last").over(everywhere).alias("last"))
+    span = span.select(
+        "workflow_name", F.min("first").over(everywhere).alias("first"), F.max("last").over(everywhere).alias("last")
+    )
     grid = span.where("first IS NOT NULL").select("workflow_name", F.explode(F.sequence("first", "last")).alias("day"))
 
     last_day = span.agg(F.max("last")).scalar()

@@ -55,7 +55,9 @@ def with_markers(declared: T.StructType) -> T.StructType:
     fields = []
     for field in declared.fields:
         literal = {
-            T.StringType(): f"'{MISSING_TEXT}'", T.TimestampType(): f"TIMESTAMP '{MISSING_TIME}Z'", T.LongType(): f"{MISSING_NUMBER}L",
+            T.StringType(): f"'{MISSING_TEXT}'",
+            T.TimestampType(): f"TIMESTAMP '{MISSING_TIME}Z'",
+            T.LongType(): f"{MISSING_NUMBER}L",
         }[field.dataType]
         fields.append(T.StructField(field.name, field.dataType, metadata={"CURRENT_DEFAULT": literal, "EXISTS_DEFAULT": literal}))
     return T.StructType(fields)
