@@ -355,4 +355,6 @@ def _crossing(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
                    & F.when(x_first, x_fits).otherwise(y_fits))
     smaller, larger = F.struct("x.n", "x.node"), F.struct("y.n", "y.node")
     ends = met.select(F.least(smaller, larger).alias("a"), F.greatest(smaller, larger).alias("b")).distinct()
-    return ends.select(F.col("a.node").alias("a"), F.col("a.n").alias("n_a"), F.col("b.node").alias("b"), F.col("b.n").alias("n_b"))
+    return ends.select(
+        F.col("a.node").alias("a"), F.col("a.n").alias("n_a"), F.col("b.node").alias("b"), F.col("b.n").alias("n_b")
+    )
