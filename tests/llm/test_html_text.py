@@ -26,6 +26,17 @@ def test_article_without_surroundings(body):
     assert main_text(AROUND % body.format(PROSE)) == expected
 
 
+@pytest.mark.parametrize("body", [
+    "<main><h1>Title</h1><article><p>{0}</p><p>Short one.</p></article><article><p>Part two.</p></article></main>",
+    "<h1>Title</h1><article><p>{0}</p><p>Short one.</p></article><article><p>Part two.</p></article>",
+    "<main><div><h1>Title</h1></div><div><article><section><p>{0}</p></section><section><p>Short one.</p></section>"
+    "</article><article><p>Part two.</p></article></div></main>",
+])
+def test_title_and_parts_beside_the_densest_article(body):
+    expected = "\n\n".join(["Title", PROSE.strip(), "Short one.", "Part two."])
+    assert main_text(AROUND % body.format(PROSE)) == expected
+
+
 @pytest.mark.parametrize(("html", "text"), [
     (None, ""), ("", ""), ("plain &lt;text&gt;\n here", "plain <text> here"), ("<p>cut off <b>in a ta", "cut off in a ta"),
     ("<p>cut off</p><p cla", "cut off"), ("a < b", "a < b"), ("<script>only()</script>", ""),

@@ -4,7 +4,8 @@ Every element gets a density: its characters per tag, lowered by the share of
 them that lies in links.  Prose is dense; menus and teasers are not.  The
 element whose children have the highest densities in sum holds the article.
 The lowest density between it and the body is the threshold above which
-other elements outside it count as text, too.
+other elements outside it count as text, too.  An <article> around it is taken
+whole, and a <main> bounds the search for more.
 """
 
 from __future__ import annotations
@@ -166,16 +167,19 @@ def _article(elements: list[Element]) -> list[Element]:
     path = [best]
     while path[-1].parent:
         path.append(path[-1].parent)
-    for element in path:
-        if element.tag in LANDMARKS:
-            return [element]
+    mains = [i for i, element in enumerate(path) if element.tag == "main"]
+    if mains:
+        path = path[:mains[-1] + 1]
+    # The outermost article, or else the main element, is text as a whole; articles beside it are its other parts.
+    best = next((e for tag in ("article", "main") for e in reversed(path) if e.tag == tag), best)
     threshold = min(e.density for e in path)
-    found, waiting = [], [path[-1]]
+    found, waiting, above = [], [path[-1]], set(path)
     while waiting:
         element = waiting.pop()
-        if element is best or element not in path and (element.density >= threshold or element.tag == "h1"):
+        part = element.tag == best.tag == "article" and element.parent is best.parent
+        if element is best or element not in above and (part or element.density >= threshold or element.tag == "h1"):
             found.append(element)
-        elif element in path:
+        else:
             waiting.extend(reversed(element.blocks()))
     return found
 
