@@ -16,6 +16,7 @@ from watchfloor.llm.quality_rules import apply_quality_rules
 from watchfloor.llm.sentence_pieces import decode_documents, encode_documents
 from watchfloor.llm.session import table
 from watchfloor.llm.sharding import shard_by_bytes
+from watchfloor.llm.simhash import near_copies_by_simhash
 from watchfloor.llm.token_counts import count_tokens
 from watchfloor.llm.toxicity import score_toxicity
 
@@ -90,3 +91,8 @@ def quality(spark: SparkSession, root: str) -> DataFrame:
 def toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity scores of all documents, learned from the labelled ones."""
     return score_toxicity(table(spark, root, "documents"), table(spark, root, "labels"))
+
+
+def simhash_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with its SimHash and the group of documents close to it."""
+    return near_copies_by_simhash(table(spark, root, "documents"))

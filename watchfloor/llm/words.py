@@ -15,8 +15,8 @@ import xxhash
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _LONG_WORD = 4096
 _POWERS = np.cumprod(np.full(_LONG_WORD, _FACTOR))
@@ -80,7 +80,7 @@ def word_hashes(texts: pa.Array, fold_case: bool = False) -> tuple[np.ndarray, n
     """
     data, offsets = utf8(texts)
     if fold_case:
-        data = _LOWER[data]
+        data = LOWER[data]
     starts, ends, first = word_spans(data, offsets)
     return _hash_spans(data, starts, ends), first
 
