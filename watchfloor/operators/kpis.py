@@ -123,9 +123,12 @@ def activity_months(
     )
 
 
-def month_spine(incident_monthly_df: DataFrame, alert_monthly_df: DataFrame, fact_systems_df: DataFrame) -> DataFrame:
+def month_spine(incident_monthly_df: DataFrame, alert_monthly_df: DataFrame, fact_systems_df: DataFrame,
+                own_months: bool = False) -> DataFrame:
     """Every active tenant times every month from the global first to last activity month.
 
+    With ``own_months`` a tenant's months run from its own first to its own last activity month.
+
     Bounds are global, so a tenant that starts late gets leading rows; runs
     and closing dates do not extend them.  The activity is first reduced to
     one row per tenant (its own first and last month); the global bounds are
@@ -134,7 +137,7 @@ def month_spine(incident_monthly_df: DataFrame, alert_monthly_df: DataFrame, fac
     per_tenant = activity_months(incident_monthly_df, alert_monthly_df, fact_systems_df).groupBy("tenant_id").agg(
         F.min("metric_month").alias("_lo"), F.max("metric_month").alias("_hi")
     )
-    everyone = Window.partitionBy()
+    everyone = Window.partitionBy(*(["tenant_id"] if own_months else []))
     bounded = per_tenant.select(
         "tenant_id",
         F.min("_lo").over(everyone).alias("_lo"),
@@ -242,15 +245,17 @@ def kpi_monthly_from_parts(
     )
 
 
-def kpi_monthly(fact_incidents_df: DataFrame, fact_alerts_df: DataFrame, fact_systems_df: DataFrame) -> DataFrame:
+def kpi_monthly(fact_incidents_df: DataFrame, fact_alerts_df: DataFrame, fact_systems_df: DataFrame,
+                own_months: bool = False) -> DataFrame:
     """Monthly KPIs per tenant on the month spine; NULL-month groups appear in no row.
 
     Rates divide exact counts once and are NULL on a zero denominator; counts
     and totals fill with 0 where a rollup has no group, means stay NULL.
+    ``own_months`` is passed on to the spine.
     """
     incidents = incident_monthly(fact_incidents_df)
     alerts = alert_monthly(fact_alerts_df)
-    spine = month_spine(incidents, alerts, fact_systems_df)
+    spine = month_spine(incidents, alerts, fact_systems_df, own_months)
     systems = systems_under_monitoring(spine, fact_systems_df)
     return kpi_monthly_from_parts(spine, incidents, alerts, systems)
 

@@ -9,6 +9,8 @@ Spark parse a payload twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,6 +122,24 @@ def case_history_bounds(raw_cases: DataFrame) -> DataFrame:
     )
 
 
+def case_history(raw_cases: DataFrame) -> DataFrame:
+    """Every entry of the cases' modification histories: when, what (``action``) and by whom (``user``)."""
+    entries = F.explode(F.map_entries("p.modification_history")).alias("entry")
+    return _parsed_cases(raw_cases).select("source_case_id", entries).select(
+        "source_case_id", F.timestamp_seconds(F.col("entry.key").cast("decimal(20,6)")).alias("event_at"),
+        "entry.value.action", "entry.value.user",
+    )
+
+
+def case_owners(raw_cases: DataFrame) -> DataFrame:
+    """The owner of every case that names one by id: ``analyst_id``, ``user_name`` and ``user_login``."""
+    parsed = parse_once(raw_cases, [], {"p": parse_strict(F.col("payload"), schemas.CASE_OWNER_PAYLOAD, "case payload")})
+    owner = F.col("p.owner")
+    return parsed.where(owner["id"].isNotNull()).select(
+        owner["id"].cast("long").alias("analyst_id"), owner["user_name"].alias("user_name"), owner["user_login"].alias("user_login")
+    )
+
+
 def normalize_cases(raw_cases: DataFrame) -> DataFrame:
     """``stg_cases``: one typed row per raw case.
 
@@ -280,19 +300,21 @@ def normalize_sentinelone(raw_alerts: DataFrame) -> DataFrame:
     return _single_vendor(raw_alerts, "s1")
 
 
-def normalize_alerts(raw_alerts: DataFrame) -> DataFrame:
+def normalize_alerts(raw_alerts: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``stg_alerts``: the mixed vendor feed in one typed shape, one row per raw alert.
 
+    ``keep`` names columns of ``raw_alerts`` that follow the typed ones unchanged.
+
     One scan: each row is parsed only with its own vendor's schema (the other
     two parsed structs are NULL), and each output column picks the
     expression of the row's branch, so one vendor's field shape or cast never
     fails another vendor's row.
     """
     kind = _vendor_kind(F.col("source_product"))
-    typed = raw_alerts.select("source_alert_id", "tenant_id", "source_product", "payload", kind.alias("kind"))
+    typed = raw_alerts.select("source_alert_id", "tenant_id", "source_product", "payload", kind.alias("kind"), *keep)
     parsed = parse_once(
         typed,
-        ["source_alert_id", "tenant_id", "source_product", "kind"],
+        ["source_alert_id", "tenant_id", "source_product", "kind", *keep],
         {
             name: F.when(F.col("kind") == name, parse_strict(F.col("payload"), schema, f"{name} alert payload"))
             for name, (schema, _) in _VENDORS.items()
@@ -308,7 +330,7 @@ def normalize_alerts(raw_alerts: DataFrame) -> DataFrame:
             .alias(column)
         )
 
-    return parsed.select("source_alert_id", "tenant_id", "source_product", *[pick(c) for c in ALERT_COLUMNS[3:]])
+    return parsed.select("source_alert_id", "tenant_id", "source_product", *[pick(c) for c in ALERT_COLUMNS[3:]], *keep)
 
 
 # ---------------------------------------------------------------------------- runs

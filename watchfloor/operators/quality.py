@@ -7,7 +7,7 @@ joining single-row results to each other.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -159,3 +159,28 @@ def invariant_violations(fact_incidents: DataFrame, fact_alerts: DataFrame, fact
         .unionByName(_contributions(totals, [("kpi_alert_total", "a"), ("kpi_incident_total", "b")]))
     )
     return parts.groupBy("check_name").agg(F.abs(F.sum("value")).cast("long").alias("violations"))
+
+
+def restatements(published: DataFrame, restated: DataFrame, keys: Sequence[str], tolerance: float = 1e-9) -> DataFrame:
+    """The figures of a published table that differ in a newer version of it.
+
+    One row per published row and figure that differs: the ``keys``, ``kpi``
+    (the column) and both values as doubles.  Rows that the newer version lacks
+    have NULL there; rows that only it has were never published and are left
+    out.  NULL differs from every number but not from NULL, and numbers differ
+    if they lie more than ``tolerance`` apart, relative to the larger one.
+    """
+    keys = list(keys)
+
+    def figures(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*keys, F.map_from_arrays(
+            F.array(*[F.lit(c) for c in published.columns if c not in keys]),
+            F.array(*[F.col(c).cast("double") for c in published.columns if c not in keys]),
+        ).alias(name))
+
+    both = figures(published, "_old").join(figures(restated, "_new"), keys, "left")
+    old, new = F.col("published_value"), F.col("restated_value")
+    apart = F.abs(old - new) > tolerance * F.greatest(F.abs(old), F.abs(new))
+    return both.select(*keys, F.explode("_old").alias("kpi", "published_value"), "_new").select(
+        *keys, "kpi", "published_value", F.element_at("_new", F.col("kpi")).alias("restated_value")
+    ).where(F.coalesce(apart, old.isNotNull() | new.isNotNull()))

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor import schemas
-from watchfloor.operators import analytics, correlate, fp_model, normalize, quality, serving
-from watchfloor.plans import rebuild
+from watchfloor.operators import analysts, analytics, correlate, fp_model, history, normalize, quality, serving
+from watchfloor.plans import packages, rebuild, warehouse
 from watchfloor.plans.model import PUBLISHED_TABLES, STAGING_TABLES, SocModel
 from watchfloor.session import configure, ensure_checkpoint_dir, job_folder
 from watchfloor.sources import raw as raw_sources
 from watchfloor.sources.store import VersionedStore
-from watchfloor.streaming import deliveries, snapshot
+from watchfloor.streaming import deliveries, snapshot, triage
 
 
 # Tables to write once for queries over the monthly KPIs, which read them several times.
@@ -431,15 +431,78 @@ def upsert_alert_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return store.read(schemas.ALERTS_TABLE, version)
 
 
+def _refreshed(spark: SparkSession, root: str, job: str) -> tuple[VersionedStore, str]:
+    """A store with the KPIs before and after the deliveries are merged, and the version before."""
+    configure(spark)
+    feeds = raw_sources.read_feeds(spark, root)
+    store = VersionedStore(spark, job_folder(spark, job))
+    rebuild.rebuild_analytics(spark, feeds, store.root)
+    before = store.current_version()
+    polls = deliveries.valid_deliveries(raw_sources.read_deliveries(spark, root))
+    merged = snapshot.upsert_alert_snapshot(feeds[schemas.ALERTS_TABLE], polls)
+    rebuild.refresh_after_alert_merge(spark, store.root, merged, polls.select("source_alert_id"))
+    return store, before
+
+
 def incremental_kpi_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Publish the tables, merge the deliveries, refresh re-parsing only merged alerts; the new KPIs."""
+    store, _ = _refreshed(spark, root, "incremental_kpi_refresh")
+    return store.read("kpi_monthly")
+
+
+def kpi_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """The published monthly figures that the deliveries change, with the old and the new value."""
+    store, before = _refreshed(spark, root, "kpi_restatements")
+    keys = ["metric_month", "tenant_id"]
+    return quality.restatements(store.read("kpi_monthly", before), store.read("kpi_monthly"), keys)
+
+
+def run_warehouse(spark: SparkSession, root: str, store: str | None = None, database: str | None = None) -> DataFrame:
+    """Load the feeds into a lasting store, then merge the deliveries; row counts after each step.
+
+    ``database`` names the catalog database whose views show the published tables.
+    """
     configure(spark)
     feeds = raw_sources.read_feeds(spark, root)
-    out = job_folder(spark, "incremental_kpi_refresh")
-    rebuild.rebuild_analytics(spark, feeds, out)
     polls = deliveries.valid_deliveries(raw_sources.read_deliveries(spark, root))
-    merged = snapshot.upsert_alert_snapshot(feeds[schemas.ALERTS_TABLE], polls)
-    return rebuild.refresh_after_alert_merge(spark, out, merged, polls.select("source_alert_id"))
+    lasting = warehouse.Warehouse(spark, store or job_folder(spark, "run_warehouse"), database)
+    return warehouse.run_warehouse(lasting, feeds, _batch_stamp(feeds).scalar(), polls)
+
+
+def customer_packages(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Write every customer's own facts and KPIs, as if there were no others; the KPIs of all packages."""
+    configure(spark)
+    built = packages.build_packages(spark, raw_sources.read_feeds(spark, root), store or job_folder(spark, "customer_packages"))
+    return built.read("kpi_monthly").drop("package")
+
+
+def stream_triage_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Stream alerts and deliveries into the queue of open alerts per tenant and severity."""
+    configure(spark)
+    folder = job_folder(spark, "stream_triage_queue")
+    triage.run_triage_queue(spark, triage.record_stream(spark, root), folder)
+    return triage.triage_queue(spark, folder)
+
+
+# ----------------------------------------------------------------- history
+
+
+def alert_state_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every triage status and verdict of an alert, and from when to when it held."""
+    polls = deliveries.valid_deliveries(raw_sources.read_deliveries(spark, root))
+    return history.alert_state_history(_raw(spark, root, schemas.ALERTS_TABLE), polls)
+
+
+def incident_timelines(spark: SparkSession, root: str) -> DataFrame:
+    """The events of each incident from all feeds, in order."""
+    m = _model(spark, root, "stg_cases", "stg_alerts", "stg_runs")
+    return history.incident_timelines(m.stg_cases, normalize.case_history(m.raw_cases), m.stg_alerts, m.stg_runs)
+
+
+def resolve_analysts(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewers resolved to the analysts who own cases."""
+    m = _model(spark, root)
+    return analysts.resolve_analysts(m.stg_alerts, normalize.case_owners(m.raw_cases))
 
 
 # --------------------------------------------------------------- analytics

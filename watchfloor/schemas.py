@@ -85,6 +85,9 @@ CASE_PAYLOAD = T.StructType(
     ]
 )
 
+# What a case payload says about the analyst who owns it.
+CASE_OWNER_PAYLOAD = T.StructType([T.StructField("owner", _fields("id", "user_name", "user_login"))])
+
 FORTISIEM_PAYLOAD = _fields(
     "incidentTitle",
     "eventSeverity",

@@ -19,6 +19,7 @@ import time
 import uuid
 from collections.abc import Iterable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -88,7 +89,11 @@ class VersionedStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(version, table))
         self._schemas[(version, table)] = schema
-        self._counts[(version, table)] = observed.get["rows"]
+        try:
+            self._counts[(version, table)] = observed.get["rows"]
+        except Py4JJavaError:
+            # Spark replaced an empty result, observation included; ``publish`` then counts the stored rows.
+            self._counts.pop((version, table), None)
         return self._read(version, table, schema)
 
     def _read(self, version: str, table: str, schema: T.StructType) -> DataFrame:
