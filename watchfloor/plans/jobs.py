@@ -386,7 +386,7 @@ def _landing_run(spark: SparkSession, root: str, job: str) -> deliveries.Deliver
     """Run the delivery landing stream over ``<root>/alert_deliveries.parquet`` to completion."""
     configure(spark)
     tables = deliveries.DeliveryTables(job_folder(spark, job))
-    stream = deliveries.delivery_stream(spark, root, f"{schemas.DELIVERIES_TABLE}.parquet")
+    stream = deliveries.delivery_stream(spark, f"{raw_sources.table_path(root, schemas.DELIVERIES_TABLE)}*")
     deliveries.run_delivery_landing(spark, stream, tables)
     return tables
 
@@ -405,7 +405,7 @@ def stream_alert_volume_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Stream the deliveries; distinct alerts per tenant, product and event hour."""
     configure(spark)
     tables = deliveries.DeliveryTables(job_folder(spark, "stream_alert_volume_hourly"))
-    stream = deliveries.delivery_stream(spark, root, f"{schemas.DELIVERIES_TABLE}.parquet")
+    stream = deliveries.delivery_stream(spark, f"{raw_sources.table_path(root, schemas.DELIVERIES_TABLE)}*")
     deliveries.run_hourly_volume(spark, stream, tables)
     return deliveries.stream_hourly_volume(spark, tables)
 

@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from watchfloor.operators.normalize import normalize_alerts
 from watchfloor.schemas import ALERTS_TABLE, DELIVERIES_TABLE, DELIVERY_SCHEMA, RAW_SCHEMAS
-from watchfloor.sources.raw import with_markers, without_gaps
+from watchfloor.sources.raw import table_path, with_markers, without_gaps
 from watchfloor.sources.store import NoPublishedVersion, VersionedStore
 from watchfloor.streaming.deliveries import FILES_PER_TRIGGER, delivery_stream, rejection_reason
 
@@ -41,9 +41,10 @@ _CHANGE = "tenant_id string, severity string, event_at bigint, alerts bigint"
 def record_stream(spark: SparkSession, root: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """Landed alerts and valid deliveries under ``root`` as one stream of typed records."""
     schema = RAW_SCHEMAS[ALERTS_TABLE]
-    reader = spark.readStream.schema(with_markers(schema)).option("pathGlobFilter", f"{ALERTS_TABLE}.parquet")
-    landed = without_gaps(reader.option("maxFilesPerTrigger", str(max_files_per_trigger)).parquet(root), schema)
-    polled = delivery_stream(spark, root, f"{DELIVERIES_TABLE}.parquet", max_files_per_trigger)
+    reader = spark.readStream.schema(with_markers(schema)).option("maxFilesPerTrigger", str(max_files_per_trigger))
+    # The pattern matches a table that is a single file as well as a folder of files.
+    landed = without_gaps(reader.parquet(f"{table_path(root, ALERTS_TABLE)}*"), schema)
+    polled = delivery_stream(spark, f"{table_path(root, DELIVERIES_TABLE)}*", max_files_per_trigger=max_files_per_trigger)
     return records(landed, polled)
 
 
