@@ -36,6 +36,16 @@ def test_edited_texts_and_likeness(spark):
     assert len(set(prints.values())) == len(prints)
 
 
+def test_texts_that_differ_in_blank_lines_only(spark):
+    prepare(spark)
+    texts = ["one two.\n\nthree.", "one two.\n \nthree.", "one two.\n\n\nthree.", "one two.\n\t\r\nthree.", "one two.\nthree.", "one two. three.",
+             "one two.\n\nthree.\n\n", "\n\none two.\n\nthree.", "one two.\n\nthree.\n", "one two.\n\nthree. "]
+    rows = [(i, text, None) for i, text in enumerate(texts)]
+    found = fingerprint_documents(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert len({r.fingerprint for r in found}) == len(texts)
+    assert all(r.near_next < 1 for r in found)
+
+
 def test_an_edit_shows_in_its_paragraph(spark):
     prepare(spark)
     text = "\n".join(f"Paragraph {i} says one thing and then another." for i in range(20))

@@ -37,6 +37,24 @@ def test_title_and_parts_beside_the_densest_article(body):
     assert main_text(AROUND % body.format(PROSE)) == expected
 
 
+@pytest.mark.parametrize("frame", [
+    '<div class="layout sidebar-right">%s<div class="sidebar"><p>Other news of the day.</p></div></div>',
+    '<div class="post share">%s<div class="share-buttons">Send to a friend</div></div>',
+    '<form action="/page">%s<input name="state"></form>',
+    '%s<article class="card"><h3>Another story</h3><p>What it is about, in one sentence.</p></article>',
+    '%s<article><h3><a href="/other">Another story</a></h3><p>Some words on it.</p></article>',
+])
+@pytest.mark.parametrize("story", ["<article><h1>Title</h1><p>{0}</p><p>The end.</p></article>", "<div><h1>Title</h1><p>{0}</p><p>The end.</p></div>"])
+def test_frames_around_the_page_and_teasers_beside_the_article(frame, story):
+    expected = "\n\n".join(["Title", PROSE.strip(), "The end."])
+    assert main_text(AROUND % (frame % story.format(PROSE))) == expected
+
+
+def test_long_comments_are_no_frame():
+    comments = '<div class="comments">%s</div>' % ("<p>I think so, too, and here is why, at length.</p>" * 20)
+    assert main_text(AROUND % (f"<div><h1>Title</h1><p>{PROSE}</p></div>{comments}")) == f"Title\n\n{PROSE.strip()}"
+
+
 @pytest.mark.parametrize(("html", "text"), [
     (None, ""), ("", ""), ("plain &lt;text&gt;\n here", "plain <text> here"), ("<p>cut off <b>in a ta", "cut off in a ta"),
     ("<p>cut off</p><p cla", "cut off"), ("a < b", "a < b"), ("<script>only()</script>", ""),

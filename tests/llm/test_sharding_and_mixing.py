@@ -39,6 +39,20 @@ def test_shards_are_even_and_gapless(spark):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
 
 
+def test_equal_texts_share_a_shard_unless_they_are_many(spark):
+    prepare(spark)
+    rng = random.Random(5)
+    texts = [f"text {i} " * rng.randint(1, 40) for i in range(900)]
+    rows = [(i, text, "a", None) for i, text in enumerate([*texts, *texts, "many copies of one text " * 10, *["copied often " * 20] * 2500])]
+    found = shard_by_bytes(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    shards, sizes = defaultdict(set), defaultdict(int)
+    for row in found:
+        shards[rows[row.doc_id][1]].add(row.shard)
+        sizes[row.shard] += row.size
+    assert {text for text, found_in in shards.items() if len(found_in) > 1} == {"copied often " * 20}
+    assert max(sizes.values()) < 1.02 * min(sizes.values())
+
+
 def expected_targets(sizes: dict, share: float = 1.5) -> dict:
     """Share by weight, cap at twice the source, and share the excess again until none is above."""
     order = sorted(sizes, key=lambda s: (s is None, s))

@@ -2,8 +2,8 @@
 
 Blank lines separate sections and line ends separate paragraphs.  A run is up
 to four words of a sentence with the white space around them; runs are the
-leaves.  Each branch is the hash of the branches below it, so equal roots
-mean equal texts, and edits show as the branches that differ.
+leaves.  Each branch is the hash of the branches below it, and the root that of
+the sections and of what separates them, so equal roots mean equal texts, and edits show as the branches that differ.
 """
 
 from __future__ import annotations
@@ -44,7 +44,8 @@ def merkle_tree(text: Column) -> Column:
 
     def with_root(tree: Column) -> Column:
         branches = F.transform(tree, lambda s: F.hex(F.xxhash64(F.transform(s, lambda p: p["hash"]))))
-        return F.struct(F.md5(F.array_join(branches, "/").cast("binary")).alias("root"), tree.alias("sections"))
+        breaks = F.hex(F.xxhash64(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(f"({SECTION_BREAK})"), F.lit(1))))
+        return F.struct(F.md5(F.array_join(F.array_append(branches, breaks), "/").cast("binary")).alias("root"), tree.alias("sections"))
 
     return _let(sections, with_root)
 

@@ -6,6 +6,9 @@ element whose children have the highest densities in sum holds the article.
 The lowest density between it and the body is the threshold above which
 other elements outside it count as text, too.  An <article> around it is taken
 whole, and a <main> bounds the search for more.
+
+Names such as "sidebar" mark what surrounds the article.  They also stand on
+elements around the whole page, so they don't count on one that holds most text.
 """
 
 from __future__ import annotations
@@ -26,17 +29,23 @@ INLINE = frozenset(
 )
 # Elements that hold no article text, whatever they contain.
 SKIPPED = frozenset(
-    "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
+    "aside button canvas dialog footer head iframe menu nav noscript object script select style svg template "
     "textarea title".split()
 )
 SKIPPED_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
 # First or last parts of class names and ids that mark text around the article.
-SKIPPED_NAMES = frozenset(
-    "ad ads advert advertisement advertising breadcrumb breadcrumbs comment comments consent cookie cookies disqus "
+COMMENT_NAMES = frozenset(["comment", "comments", "disqus"])
+SKIPPED_NAMES = COMMENT_NAMES | frozenset(
+    "ad ads advert advertisement advertising breadcrumb breadcrumbs card consent cookie cookies "
     "footer masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo promoted "
-    "related share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar".split()
+    "related share sharing sidebar signup social sponsor sponsored subscribe subscription teaser toolbar".split()
 )
+# An element that such a name or a form marks is part of the page's frame if it holds more of the text.
+FRAME_SHARE = 0.5
+COMMENTS_FRAME_SHARE = 0.9
 LANDMARKS = frozenset(["article", "main"])
+# An article beside the main one is another part of it, unless links hold more of its text: those are teasers.
+PART_LINKS = 0.1
 # Starting one of these ends an open element of the same kind.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
             "th": {"td", "th"}, "option": {"option"}}
@@ -49,7 +58,7 @@ class Element:
 
     __slots__ = ("tag", "parent", "content", "skipped", "named", "chars", "tags", "link_chars", "link_tags", "density")
 
-    def __init__(self, tag: str, parent: Element | None, skipped: bool = False, named: bool = False) -> None:
+    def __init__(self, tag: str, parent: Element | None, skipped: bool = False, named: float = 0.0) -> None:
         self.tag, self.parent, self.skipped, self.named = tag, parent, skipped, named
         self.content: list[Element | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
@@ -60,12 +69,15 @@ class Element:
         return [c for c in self.content if isinstance(c, Element) and c.tag not in INLINE and not c.skipped]
 
 
-def _named_as_surroundings(attributes: dict[str, str | None]) -> bool:
+def _frame_share(tag: str, attributes: dict[str, str | None]) -> float:
+    """Up to what share of the page's text an element counts as surroundings by its name; 0 for other elements."""
+    share = FRAME_SHARE if tag == "form" else 0.0
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split():
         parts = name.replace("_", "-").split("-")
         if parts[0] not in ("has", "no", "with", "without") and not SKIPPED_NAMES.isdisjoint((parts[0], parts[-1])):
-            return True
-    return False
+            comments = not COMMENT_NAMES.isdisjoint((parts[0], parts[-1]))
+            share = max(share, COMMENTS_FRAME_SHARE if comments else FRAME_SHARE)
+    return share
 
 
 class PageParser(HTMLParser):
@@ -101,7 +113,7 @@ class PageParser(HTMLParser):
             tag in SKIPPED or "hidden" in attributes or attributes.get("aria-hidden") == "true"
             or attributes.get("role") in SKIPPED_ROLES
         )
-        element = Element(tag, self.open, skipped, _named_as_surroundings(attributes))
+        element = Element(tag, self.open, skipped, _frame_share(tag, attributes))
         self.open.content.append(element)
         self.elements.append(element)
         if tag not in VOID:
@@ -122,11 +134,16 @@ class PageParser(HTMLParser):
 def _measure(elements: list[Element]) -> None:
     """Skip what surrounds the article and set the density of every other element."""
     holds_landmark = set()
+    held: dict[Element, int] = {}
+    for element in reversed(elements):
+        element.chars = sum(len("".join(c.split())) for c in element.content if isinstance(c, str))
+        held[element] = element.chars + sum(held[c] for c in element.content if isinstance(c, Element) and not c.skipped)
+    page = held[elements[0]]
     for element in reversed(elements):
         landmark = element.tag in LANDMARKS and not element.named
         if element.parent and (landmark or element in holds_landmark):
             holds_landmark.add(element.parent)
-        if element.named and element not in holds_landmark:
+        if element not in holds_landmark and held[element] <= element.named * page and element.named:
             element.skipped = True
     for element in elements:
         if element.tag == "header":
@@ -135,7 +152,6 @@ def _measure(elements: list[Element]) -> None:
                 above = above.parent
             element.skipped |= above is None and element not in holds_landmark
     for element in reversed(elements):
-        element.chars += sum(len("".join(c.split())) for c in element.content if isinstance(c, str))
         if element.tag == "a":
             element.link_chars, element.link_tags = element.chars, element.tags + 1
         if element.parent and not element.skipped:
@@ -176,7 +192,8 @@ def _article(elements: list[Element]) -> list[Element]:
     found, waiting, above = [], [path[-1]], set(path)
     while waiting:
         element = waiting.pop()
-        part = element.tag == best.tag == "article" and element.parent is best.parent
+        part = (element.tag == best.tag == "article" and element.parent is best.parent
+                and element.link_chars <= PART_LINKS * element.chars)
         if element is best or element not in above and (part or element.density >= threshold or element.tag == "h1"):
             found.append(element)
         else:
