@@ -34,15 +34,16 @@ SKIPPED = frozenset(
 )
 SKIPPED_ROLES = frozenset("alert banner complementary contentinfo dialog menu navigation search".split())
 # First or last parts of class names and ids that mark text around the article.
-COMMENT_NAMES = frozenset(["comment", "comments", "disqus"])
-SKIPPED_NAMES = COMMENT_NAMES | frozenset(
-    "ad ads advert advertisement advertising breadcrumb breadcrumbs card consent cookie cookies "
+SKIPPED_NAMES = frozenset(
+    "ad ads advert advertisement advertising breadcrumb breadcrumbs card comment comments consent cookie cookies disqus "
     "footer masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo promoted "
     "related share sharing sidebar signup social sponsor sponsored subscribe subscription teaser toolbar".split()
 )
-# An element that such a name or a form marks is part of the page's frame if it holds more of the text.
-FRAME_SHARE = 0.5
-COMMENTS_FRAME_SHARE = 0.9
+# Names that also describe the layout of a page or post.
+LAYOUT_NAMES = frozenset("card footer menu nav navbar share sharing sidebar social toolbar".split())
+# On pages without landmarks, a marked element that holds more of the text than this is a frame around the article.
+FRAME_SHARE = 0.9
+LAYOUT_FRAME_SHARE = 0.5
 LANDMARKS = frozenset(["article", "main"])
 # An article beside the main one is another part of it, unless links hold more of its text: those are teasers.
 PART_LINKS = 0.1
@@ -71,12 +72,12 @@ class Element:
 
 def _frame_share(tag: str, attributes: dict[str, str | None]) -> float:
     """Up to what share of the page's text an element counts as surroundings by its name; 0 for other elements."""
-    share = FRAME_SHARE if tag == "form" else 0.0
+    share = LAYOUT_FRAME_SHARE if tag == "form" else 0.0
     for name in f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower().split():
         parts = name.replace("_", "-").split("-")
         if parts[0] not in ("has", "no", "with", "without") and not SKIPPED_NAMES.isdisjoint((parts[0], parts[-1])):
-            comments = not COMMENT_NAMES.isdisjoint((parts[0], parts[-1]))
-            share = max(share, COMMENTS_FRAME_SHARE if comments else FRAME_SHARE)
+            layout = SKIPPED_NAMES.intersection((parts[0], parts[-1])) <= LAYOUT_NAMES
+            share = max(share, LAYOUT_FRAME_SHARE if layout else FRAME_SHARE)
     return share
 
 
@@ -138,14 +139,13 @@ def _measure(elements: list[Element]) -> None:
     for element in reversed(elements):
         element.chars = sum(len("".join(c.split())) for c in element.content if isinstance(c, str))
         held[element] = element.chars + sum(held[c] for c in element.content if isinstance(c, Element) and not c.skipped)
-    page = held[elements[0]]
     for element in reversed(elements):
         landmark = element.tag in LANDMARKS and not element.named
         if element.parent and (landmark or element in holds_landmark):
             holds_landmark.add(element.parent)
-        if element not in holds_landmark and held[element] <= element.named * page and element.named:
-            element.skipped = True
     for element in elements:
+        if element.named and element not in holds_landmark:
+            element.skipped |= elements[0] in holds_landmark or held[element] <= element.named * held[elements[0]]
         if element.tag == "header":
             above = element.parent
             while above and above.tag not in LANDMARKS:
