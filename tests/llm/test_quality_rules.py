@@ -6,7 +6,7 @@ import random
 import re
 from collections import Counter
 
-from watchfloor.llm.quality_rules import apply_quality_rules
+from watchfloor.llm.quality_rules import LineRules, apply_quality_rules, clean
 from watchfloor.llm.session import prepare
 
 
@@ -29,15 +29,25 @@ def prose(rng: random.Random, count: int) -> str:
     return "\n".join(" ".join(rng.choices(words, k=14)).capitalize() + "." for _ in range(count))
 
 
+def test_lines_that_go_and_lines_that_stay():
+    """Made-up lines of a web page around some prose."""
+    prose_lines = ["The committee met on Monday.", "Dr. Who", "Nobody knew why the new privacy policy took the board so long to write down.",
+                   "This line was wrapped by an old mail program and", "goes on here until the sentence ends.", "会議は月曜日に開かれた。"]
+    menu = ["Home", "About us", "", "Our products", "Contact"]
+    notices = ["Latest news from around the world", "Please read our privacy policy", "© 2024 Example. All rights reserved."]
+    text = "\n".join([*prose_lines[:1], *menu, *prose_lines[2:], *notices, "Short end"])
+    assert clean(text, LineRules()).text == "\n".join([prose_lines[0], "", *prose_lines[2:], "Short end"])
+
+
 def test_measures_and_verdicts(spark):
     prepare(spark)
     rng = random.Random(2)
-    clean = [prose(rng, rng.randint(5, 40)) for _ in range(60)]
+    good = [prose(rng, rng.randint(5, 40)) for _ in range(60)]
     junk = [" | ".join(prose(rng, 8).split()) for _ in range(10)]
     junk += [" ".join(f"{w.upper()}!!" for w in prose(rng, 8).split()) for _ in range(10)]
     junk += [" ".join(f"{w}***" for w in prose(rng, 8).split()) for _ in range(10)]
-    odd = [None, "", " \n\n ", "a b a b a b a b", "x\ny\nx\nx", "tab\tand\vmore\f# | <", "z" * 10_000, clean[0], clean[0]]
-    texts = clean + junk + odd
+    odd = [None, "", " \n\n ", "a b a b a b a b", "x\ny\nx\nx", "tab\tand\vmore\f# | <", "z" * 10_000, good[0], good[0]]
+    texts = good + junk + odd
     rows = [(i, text, i, "n") for i, text in enumerate(texts)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, n_words long, kept string").repartition(3)
     found = {r["row"].doc_id: r for r in apply_quality_rules(documents).collect()}
@@ -47,8 +57,8 @@ def test_measures_and_verdicts(spark):
         got = (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"], r["base_failed"])
         assert got == measures(text), (i, text)
         assert r["row"].text == text
-        if i < len(clean):
+        if i < len(good):
             assert r["kept"] and r["clean_text"] == text
-        elif i < len(clean) + len(junk):
+        elif i < len(good) + len(junk):
             assert not r["kept"]
     assert apply_quality_rules(documents.limit(0)).collect() == []

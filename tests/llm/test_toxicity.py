@@ -6,7 +6,7 @@ import random
 import zlib
 
 from watchfloor.llm.session import prepare, table
-from watchfloor.llm.toxicity import fold, score_toxicity
+from watchfloor.llm.toxicity import Scorer, fold, score_toxicity
 
 WORDS = [f"{a}{b}{c}" for a in "bdfgk" for b in "aeiou" for c in ("rn", "lst", "mp", "x")]
 INSULTS = ["zorgak", "vrumpel", "snikwit"]
@@ -17,6 +17,14 @@ def test_folding():
     assert fold(None) == fold("") == "  "
 
 
+def test_phrases_make_their_words_harmless():
+    scorer = Scorer({" trash ": 1.0, " clown ": 1.0}, ("trash can", "circus clown"))
+    assert scorer.features("a trash can, a circus clown")[0] == 0
+    assert scorer.features("trash, clown; the circus clown")[0] == scorer.features("clown trash")[0] > 0
+    # A long text takes one pass, however many words and phrases it holds.
+    assert scorer.features("trash can " * 200_000)[0] == 0
+
+
 def test_held_out_accuracy(spark):
     prepare(spark)
     rng = random.Random(4)

@@ -1,13 +1,14 @@
 """Line-first quality cleaning.
 
-Every line of a document is judged by itself: navigation bars, shouting,
-symbol noise, stuttering, punctuation noise and boilerplate fail.  Failing
-lines are removed, and a document that loses too much of its text is
+Every line of a document is judged by itself: navigation bars, menus with an
+item per line, lines without any sentence, shouting, symbol noise, stuttering,
+punctuation noise and boilerplate fail.  Failing lines are removed, and a document that loses too much of its text is
 rejected as a whole.
 """
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -22,6 +23,8 @@ from watchfloor.llm.words import SPACE, utf8, window_hashes, word_hashes
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 SEPARATORS = ("|", ">", "»", "·", "•", "/")
+# What ends a sentence, or a part of it, in some scripts.
+END_MARKS = re.compile(r"[.!?…:;。！？：；؟।](?:[\s\"'”’»)\]]|$)|[。！？；]")
 # Lower-case phrases of notices that web pages put around their text.
 BOILERPLATE = (
     "accept cookies", "all rights reserved", "back to top", "cookie policy", "enable javascript", "log in to",
@@ -31,7 +34,12 @@ BOILERPLATE = (
 
 @dataclass(frozen=True)
 class LineRules:
-    """Limits of the line rules, as shares of a line's words unless stated otherwise."""
+    """Limits of the line rules, as shares of a line's words unless stated otherwise.
+
+    ``boilerplate_text`` is the share of a line's characters that phrases of
+    notices must fill, so that prose about such things stays.  ``menu_lines``
+    is how many lines of under ``least_words`` words in a row make a menu.
+    """
 
     separators: float = 0.25
     upper_case: float = 0.8
@@ -40,6 +48,8 @@ class LineRules:
     marks: float = 0.5
     least_words: int = 4
     boilerplate_words: int = 25
+    boilerplate_text: float = 0.35
+    menu_lines: int = 4
     copies: int = 2
     lost_text: float = 0.5
 
@@ -59,7 +69,7 @@ def line_fails(line: str, rules: LineRules) -> bool:
     n = len(words)
     if n <= rules.boilerplate_words:
         folded = line.lower()
-        if any(phrase in folded for phrase in BOILERPLATE):
+        if sum(len(phrase) for phrase in BOILERPLATE if phrase in folded) > rules.boilerplate_text * len(line.strip()):
             return True
     if n < rules.least_words:
         return not any(map(str.isalnum, line))
@@ -72,6 +82,32 @@ def line_fails(line: str, rules: LineRules) -> bool:
     )
 
 
+def lines_without_sentences(lines: list[str], rules: LineRules) -> set[int]:
+    """The places of lines that are no prose, judged by their ends and their neighbours.
+
+    Longer lines need an end mark, unless the next line goes on in lower case,
+    as in wrapped text.  Short ones only fail as part of a menu.
+    """
+    found: set[int] = set()
+    menu: list[int] = []
+    for place, line in enumerate(lines):
+        n = len(line.split())
+        if n == 0:
+            continue
+        unmarked = not END_MARKS.search(line)
+        if unmarked and n < rules.least_words:
+            menu.append(place)
+            continue
+        if len(menu) >= rules.menu_lines:
+            found.update(menu)
+        menu = []
+        if unmarked and not (place + 1 < len(lines) and lines[place + 1].lstrip()[:1].islower()):
+            found.add(place)
+    if len(menu) >= rules.menu_lines:
+        found.update(menu)
+    return found
+
+
 def clean(text: str, rules: LineRules) -> Report:
     """Remove the failing lines of a text; blank lines stay.
 
@@ -81,13 +117,14 @@ def clean(text: str, rules: LineRules) -> Report:
     lines = text.split("\n")
     seen: Counter[str] = Counter()
     kept, lost, total = [], 0, 0
-    for line in lines:
+    no_prose = lines_without_sentences(lines, rules)
+    for place, line in enumerate(lines):
         if not line.strip(WHITE_SPACE):
             kept.append(line)
             continue
         seen[line] += 1
         total += len(line)
-        if seen[line] > rules.copies or line_fails(line, rules):
+        if seen[line] > rules.copies or place in no_prose or line_fails(line, rules):
             lost += len(line)
         else:
             kept.append(line)
@@ -117,15 +154,16 @@ def _judge(batches: Iterator[pa.RecordBatch], rules: LineRules) -> Iterator[pa.R
     symbols = np.zeros(256, bool)
     symbols[list(SYMBOLS.encode())] = True
     for batch in batches:
-        data, offsets = utf8(batch["text"])
-        words, first = word_hashes(batch["text"])
+        given = batch["row"].field("text")
+        data, offsets = utf8(given)
+        words, first = word_hashes(given)
         windows = window_hashes(words, 3)
         n_words = np.diff(first)
         repeats = np.array(
             [repeated_words(windows[a:b - 2], 3) if b - a > 3 else 0 for a, b in zip(first, first[1:], strict=False)],
             np.int64,
         )
-        reports = [clean(text or "", rules) for text in batch["text"].to_pylist()]
+        reports = [clean(text or "", rules) for text in given.to_pylist()]
         failed = (n_words < 50) | (100 * repeats > 50 * n_words)
         kept = ~failed & np.array([r.lost <= rules.lost_text for r in reports], bool)
         added = {
@@ -156,7 +194,7 @@ def apply_quality_rules(documents: DataFrame, rules: LineRules = LineRules()) ->
     A NULL text counts as empty, so it fails.  Rows are judged one by one:
     repeated rows get equal verdicts, and an empty table stays empty.
     """
-    rows = documents.selectExpr("struct(*) AS row", "text")
+    rows = documents.selectExpr("struct(*) AS row")
     kind = documents.schema.simpleString()
     return rows.mapInArrow(
         lambda batches: _judge(batches, rules),

@@ -235,12 +235,14 @@ def _encode_in_chunks(texts: DataFrame, proto: bytes, size: int) -> DataFrame:
             ids = [trace(model, r.part, r.start, r.stop, tuple(r.states[:2]), tuple(r.states[2:])) for r in batch.itertuples()]
             yield pd.DataFrame({"key": batch["key"], "number": batch["number"], "ids": [np.array(i, np.int32) for i in ids]})
 
+    # Spark reads small files together; a fixed number of partitions deals the chunks out to all tasks again.
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     chunks = stored(texts.mapInPandas(
         cut, "key bigint, number int, part string, start int, stop int, final boolean"
-    ).repartition("key", "number"), "sentence_pieces")
+    ), "sentence_pieces").repartition(tasks, "key", "number")
     states = chunks.mapInPandas(matrices, "key bigint, number int, matrix array<array<int>>").groupBy("key").applyInPandas(
         settle, "key bigint, number int, states array<int>")
-    traced = chunks.join(states, ["key", "number"]).mapInPandas(back, "key bigint, number int, ids array<int>")
+    traced = chunks.join(states, ["key", "number"]).repartition(tasks, "key", "number").mapInPandas(back, "key bigint, number int, ids array<int>")
     ordered = F.sort_array(F.collect_list(F.struct("number", "ids")))
     return traced.groupBy("key").agg(F.flatten(F.transform(ordered, lambda c: c["ids"])).alias("token_ids"))
 

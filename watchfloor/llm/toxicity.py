@@ -75,7 +75,12 @@ class Scorer:
                     found[start] = max(weight, found.get(start, 0.0))
                 else:
                     quiet.append((start, end))
-        total = sum(w for start, w in found.items() if not any(a <= start < b for a, b in quiet))
+        total, covered, quiet = 0.0, -1, sorted(quiet, reverse=True)
+        for start, weight in sorted(found.items()):
+            while quiet and quiet[-1][0] <= start:
+                covered = max(covered, quiet.pop()[1])
+            if start >= covered:
+                total += weight
         return float(np.log1p(total)), float(np.log1p(folded.count(" ") - 1))
 
 
