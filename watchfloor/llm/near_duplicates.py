@@ -32,7 +32,7 @@ from watchfloor.session import stored
 # Shingles kept by one task, and in all, when looking for the frequent ones.
 SUMMARY_SIZE = 100_000
 FREQUENT_SIZE = 1 << 18
-_SUMMARY_BUFFER = 1 << 21
+_SUMMARY_BUFFER = 1 << 20
 SKETCH_BITS = 1024
 # Bits of the map that tells tasks which sets are needed; more sets only make it less selective.
 MARK_BITS = 1 << 24

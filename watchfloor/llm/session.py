@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from watchfloor.session import configure, ensure_checkpoint_dir
 
 # Rows handed to Python at a time.  Texts can be long, so batches are small.
-BATCH_ROWS = "1000"
+BATCH_ROWS = "250"
 
 
 def prepare(spark: SparkSession) -> SparkSession:
