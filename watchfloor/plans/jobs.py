@@ -10,12 +10,27 @@ output in a fresh folder below the cluster's shared checkpoint folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from watchfloor import schemas
-from watchfloor.operators import analysts, analytics, correlate, fp_model, history, normalize, quality, serving
-from watchfloor.plans import packages, rebuild, warehouse
+from watchfloor.operators import (
+    analysts,
+    analytics,
+    correlate,
+    forecast,
+    fp_model,
+    history,
+    normalize,
+    payloads,
+    quality,
+    sequences,
+    serving,
+    suppression,
+)
+from watchfloor.plans import packages, rebuild, sharing, warehouse
 from watchfloor.plans.model import PUBLISHED_TABLES, STAGING_TABLES, SocModel
 from watchfloor.session import configure, ensure_checkpoint_dir, job_folder
 from watchfloor.sources import raw as raw_sources
@@ -476,6 +491,13 @@ def customer_packages(spark: SparkSession, root: str, store: str | None = None)
     return built.read("kpi_monthly").drop("package")
 
 
+def shareable_feeds(spark: SparkSession, root: str, store: str | None = None, secret: bytes | None = None) -> DataFrame:
+    """Write copies of the raw feeds that name no customer, host or person; the monthly KPIs built from them."""
+    configure(spark)
+    copies = sharing.write_copies(spark, raw_sources.read_feeds(spark, root), store or job_folder(spark, "shareable_feeds"), secret)
+    return SocModel.from_feeds(copies.read_all(), written=KPI_INPUTS).write().kpi_monthly
+
+
 def stream_triage_queue(spark: SparkSession, root: str) -> DataFrame:
     """Stream alerts and deliveries into the queue of open alerts per tenant and severity."""
     configure(spark)
@@ -596,3 +618,30 @@ def cross_tenant_alerts(spark: SparkSession, root: str) -> DataFrame:
 def sla_breaches_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Resolved incidents missing their per-severity resolution target, per tenant, month and severity."""
     return analytics.sla_breaches_monthly(_model(spark, root).fact_incidents)
+
+
+# ---------------------------------------------------------------- planning
+
+
+def suppression_rules(spark: SparkSession, root: str,
+                      cut_off: dt.datetime = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Rules for suppressing alerts, learned from verdicts before ``cut_off``, and what they would have silenced since."""
+    return suppression.suppression_rules(_model(spark, root).stg_alerts, cut_off)
+
+
+def shift_forecast(spark: SparkSession, root: str, first_day: dt.date = dt.date(2026, 6, 3)) -> DataFrame:
+    """Expected alerts per tenant and shift in the four weeks from ``first_day`` on."""
+    return forecast.shift_forecast(_model(spark, root).stg_alerts, first_day)
+
+
+def payload_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The fields that every product sends in its payloads; repeated deliveries count once."""
+    configure(spark)
+    deliveries_once = raw_sources.read_deliveries(spark, root).dropDuplicates(["delivery_seq"])
+    return payloads.payload_profile(raw_sources.read_feeds(spark, root) | {schemas.DELIVERIES_TABLE: deliveries_once})
+
+
+def attack_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences of detections that recur on hosts before true-positive incidents."""
+    m = _model(spark, root, "stg_cases", "stg_alerts")
+    return sequences.attack_sequences(m.stg_cases, m.stg_alerts)
