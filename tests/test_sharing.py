@@ -44,9 +44,9 @@ def test_copies_by_hand(spark, tmp_path):
     assert (alerts["A-8"]["incidentTarget"], alerts["A-8"]["eventSeverity"]) == ("", "7")
     assert {p["hostname"] for p in payloads(copies["customer_systems"]).values()} == {replacement(h) for h in ("h1", "h2", "h3")}
     assert json.loads(payloads(copies["shuffle_runs"])["R-1"]["execution_argument"]) == {"alert_id": "A-2", "case_id": "C-1"}
-    users = [{e["user"] for e in p["modification_history"].values()} for p in payloads(copies["dfir_iris_cases"]).values()]
-    assert users == [{replacement("bo"), "shuffle-bot", replacement("ana")},
-                     {replacement("bo"), "shuffle-bot", replacement("zoe", "xname-")}]
+    users = {i: {e["user"] for e in p["modification_history"].values()} for i, p in payloads(copies["dfir_iris_cases"]).items()}
+    assert users == {"C-1": {replacement("bo"), "shuffle-bot", replacement("ana")},
+                     "C-2": {replacement("bo"), "shuffle-bot", replacement("zoe", "xname-")}}
 
 
 def test_copies_give_the_same_kpis(spark, small_dir, tmp_path):

@@ -28,6 +28,7 @@ from watchfloor.operators import (
     quality,
     sequences,
     serving,
+    similar,
     suppression,
 )
 from watchfloor.plans import packages, rebuild, sharing, warehouse
@@ -645,3 +646,9 @@ def attack_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Sequences of detections that recur on hosts before true-positive incidents."""
     m = _model(spark, root, "stg_cases", "stg_alerts")
     return sequences.attack_sequences(m.stg_cases, m.stg_alerts)
+
+
+def similar_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """For each incident, the earlier incidents most like it and how they ended."""
+    m = _model(spark, root, "stg_cases", "stg_alerts", "stg_systems")
+    return similar.similar_incidents(similar.incident_profiles(m.stg_cases, m.stg_alerts, m.stg_systems))
