@@ -1,41 +1,35 @@
 """The analysts' live queue: open alerts per tenant and severity, kept current from the deliveries.
 
-Landed alerts and deliveries are read as one stream of records.  A state per
-alert keeps the latest record, by the rules of the snapshot merge.  When a later
-one arrives, the alert's earlier contribution is taken back and the new one is
-added, so it can close, reopen or move to another group, and late or repeated
-records change nothing.
-
-The changes of a batch are added to the open alerts, counted per group and
-event time.  Those counts, the queue made from them and the number of the batch
-are published together.  A batch that runs again after a stop is recognised by
-its number, so every change counts once.
+Landed alerts and deliveries are read as one stream of records.  The stream's
+state keeps each alert's latest record, by the rules of the snapshot merge, so an
+alert can close, reopen or move to another group, and late or repeated records
+change nothing.
+
+The latest records of the alerts in a batch replace those among the open alerts.
+The open alerts, the queue made from them and the number of the batch are
+published together.  A batch that runs again after a stop is recognised by its
+number.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from watchfloor.operators.normalize import normalize_alerts
 from watchfloor.schemas import ALERTS_TABLE, DELIVERIES_TABLE, DELIVERY_SCHEMA, RAW_SCHEMAS
 from watchfloor.sources.raw import table_path, with_markers, without_gaps
 from watchfloor.sources.store import NoPublishedVersion, VersionedStore
-from watchfloor.streaming.deliveries import FILES_PER_TRIGGER, delivery_stream, rejection_reason
+from watchfloor.streaming.deliveries import FILES_PER_TRIGGER, delivery_stream, keep_state_on_disk, rejection_reason
 
 GROUP = ["tenant_id", "severity"]
 OPEN_ALERTS = "open_alerts"
 QUEUE = "triage_queue"
 PROGRESS = "triage_progress"
 
-_RECORD = ["at", "polled", "seq", "tenant_id", "severity", "event_at", "is_open"]
-_STATE = "at bigint, polled boolean, seq bigint, tenant_id string, severity string, event_at bigint, is_open boolean"
-_CHANGE = "tenant_id string, severity string, event_at bigint, alerts bigint"
+# Of two records of an alert the greater one holds: a later one, and of equal times a poll.
+RECORD = ["at", "polled", "seq", *GROUP, "event_at", "is_open"]
 
 
 def record_stream(spark: SparkSession, root: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
@@ -60,22 +54,10 @@ def records(landed: DataFrame, deliveries: DataFrame) -> DataFrame:
                         (F.col("triage_status") != "closed").alias("is_open"))
 
 
-def _replace(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep an alert's latest record; yield what it takes back and what it adds."""
-    before = latest = state.get if state.exists else None
-    for batch in batches:
-        for record in batch[_RECORD].astype(object).where(batch[_RECORD].notna(), None).itertuples(index=False, name=None):
-            if latest is None or record[:3] > tuple(latest[:3]):
-                latest = record
-    if latest is before:
-        return
-    state.update(tuple(latest))
-    changes = [(*record[3:6], sign) for record, sign in ((before, -1), (latest, 1)) if record is not None and record[6]]
-    if len(changes) == 2 and changes[0][:3] == changes[1][:3]:
-        return
-    yield pd.DataFrame(changes, columns=["tenant_id", "severity", "event_at", "alerts"]).astype(
-        {"tenant_id": object, "severity": object, "event_at": "Int64", "alerts": "int64"}
-    )
+def latest_records(typed: DataFrame) -> DataFrame:
+    """The latest record of every alert."""
+    latest = typed.groupBy("source_alert_id").agg(F.max(F.struct(*RECORD)).alias("latest"))
+    return latest.select("source_alert_id", "latest.*")
 
 
 def _published(store: VersionedStore) -> tuple[int, DataFrame | None]:
@@ -95,26 +77,24 @@ def run_triage_queue(spark: SparkSession, stream: DataFrame, root: str, availabl
     after a stop goes on from there.
     """
     store = VersionedStore(spark, f"{root}/store")
+    keep_state_on_disk(spark)
 
-    def publish(changes: DataFrame, batch_id: int) -> None:
+    def publish(changed: DataFrame, batch_id: int) -> None:
         last, open_alerts = _published(store)
         if batch_id <= last:
             return
         if open_alerts is not None:
-            changes = changes.unionByName(open_alerts)
-        key = [*GROUP, "event_at"]
+            changed = latest_records(changed.unionByName(open_alerts))
         version = store.new_version()
-        now = store.write(version, OPEN_ALERTS, changes.groupBy(*key).agg(F.sum("alerts").alias("alerts")).where("alerts <> 0"))
+        now = store.write(version, OPEN_ALERTS, changed.where("is_open"))
         store.write(version, QUEUE, now.groupBy(*GROUP).agg(
-            F.sum("alerts").alias("open_alerts"), F.timestamp_micros(F.min("event_at")).alias("oldest_event_at")
+            F.count(F.lit(1)).alias("open_alerts"), F.timestamp_micros(F.min("event_at")).alias("oldest_event_at")
         ))
         store.write(version, PROGRESS, spark.createDataFrame([(batch_id,)], T.StructType([T.StructField("batch_id", T.LongType())])))
         store.publish(version, [OPEN_ALERTS, QUEUE, PROGRESS])
 
-    changes = stream.groupBy("source_alert_id").applyInPandasWithState(
-        _replace, _CHANGE, _STATE, "update", GroupStateTimeout.NoTimeout
-    )
-    writer = changes.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", f"{root}/_checkpoint")
+    writer = latest_records(stream).writeStream.outputMode("update").foreachBatch(publish).option(
+        "checkpointLocation", f"{root}/_checkpoint")
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
