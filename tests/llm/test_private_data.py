@@ -107,3 +107,18 @@ def test_many_credentials_in_one_run_take_linear_time():
     text = "".join(f'"password":"x7Kp9q{i:06}",' for i in range(30_000))
     chosen = private_data._chosen([text], [[]], None)
     assert len(chosen[0]) == 30_000
+
+
+def test_trees_learn_from_every_span(spark, monkeypatch):
+    """A rare form in one of many texts is counted, however many texts a task adds up at a time."""
+    prepare(spark)
+    fitted = []
+    fit = private_data.GBTClassifier.fit
+    monkeypatch.setattr(private_data.GBTClassifier, "fit", lambda self, rows: fitted.append(rows) or fit(self, rows))
+    monkeypatch.setattr(private_data, "TRAINING_DOCUMENTS", 5)
+    # The passwords are made up for this test.
+    texts = [f"password: x7Kp9q{i:04} for version-{i:04}.0.1 " + "build-2026-a " * 150 for i in range(400)]
+    private_data.learn(spark.createDataFrame([(t,) for t in texts], "text string"))
+    kept = spark.createDataFrame([(t,) for t in texts], "text string").where("pmod(xxhash64(text), 4) != 0").count()
+    # Each text has a password and 151 other runs.
+    assert fitted[0].where("label = 0").agg({"weight": "sum"}).first()[0] == kept * 151

@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched
 
 import numpy as np
@@ -46,9 +47,12 @@ ISSUED_KEY = re.compile(
 LONGEST_RUN = 512
 CONTEXT = 24
 
+# Documents whose spans a task adds up before it hands on the counts.
 TRAINING_DOCUMENTS = 4_000
-TRAINING_SPANS = 100
 LEAST_PRECISION = 0.98
+SCORE_STEPS = 1_000
+# Shares are rounded to this part, so that spans of like form are counted together.
+SHARE_STEPS = 16
 
 Span = tuple[int, int]
 
@@ -108,14 +112,17 @@ def proposals(text: str) -> list[Span]:
 
 
 def describe(text: str, span: Span) -> list[float]:
-    """Form and context of a span as numbers."""
+    """Form and context of a span as numbers, rounded so that spans of like form have equal ones."""
     value, before = text[span[0]:span[1]], text[max(0, span[0] - CONTEXT):span[0]]
     n = len(value)
     kinds = ["0" if c.isdigit() else "A" if c.isupper() else "a" if c.isalpha() else "." for c in value]
-    return [
-        float(n), kinds.count("0") / n, kinds.count("A") / n, kinds.count(".") / n, len(set(value)) / n,
+    shares = [
+        kinds.count("0") / n, kinds.count("A") / n, kinds.count(".") / n, len(set(value)) / n,
         sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / n,
         sum(c in "0123456789abcdef" for c in value) / n,
+    ]
+    return [
+        float(n if n < 32 else 1 << n.bit_length() - 1), *(round(share * SHARE_STEPS) / SHARE_STEPS for share in shares),
         float(CREDENTIAL_WORD.search(before) is not None),
         float(CREDENTIAL_WORD.search(value[:CONTEXT].partition("=")[0]) is not None), float("@" in value),
     ]
@@ -168,79 +175,73 @@ def _as_tuples(node) -> tuple:
     return split.featureIndex(), split.threshold(), _as_tuples(node.leftChild()), _as_tuples(node.rightChild())
 
 
-def _holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The keys of the texts that hold a certain credential."""
-    for batch in batches:
-        holds = [any(is_certain(t, s) for s in proposals(t)) for t in batch["text"].to_pylist()]
-        yield batch.select(["key"]).filter(pa.array(holds, pa.bool_()))
+def _forms(batches: Iterator[pa.RecordBatch], documents: int) -> Iterator[pa.RecordBatch]:
+    """How many spans of each form the texts hold, added up over ``documents`` texts at a time."""
+    counts: Counter = Counter()
 
+    def counted() -> pa.RecordBatch:
+        features = pa.array([f for f, _, _ in counts], pa.list_(pa.float64()))
+        labels, aside = pa.array([c for _, c, _ in counts], pa.float64()), pa.array([a for _, _, a in counts], pa.bool_())
+        return pa.RecordBatch.from_arrays(
+            [features, labels, aside, pa.array(counts.values(), pa.int64())], ["features", "label", "aside", "spans"])
 
-def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spans to learn from; of more than ``TRAINING_SPANS`` alike in a text, every so many stands for the others."""
+    held = 0
     for batch in batches:
-        found = []
-        for text, weight in zip(batch["text"].to_pylist(), batch["weight"].to_pylist(), strict=True):
-            spans: dict[bool, list[Span]] = {True: [], False: []}
-            for span in proposals(text):
-                spans[is_certain(text, span)].append(span)
-            for certain, alike in spans.items():
-                step = -(-len(alike) // TRAINING_SPANS) or 1
-                found.extend((describe(text, span), float(certain), weight * step) for span in alike[::step])
-        features = pa.array([f for f, _, _ in found], pa.list_(pa.float64()))
-        labels, weights = (pa.array([row[i] for row in found], pa.float64()) for i in (1, 2))
-        yield pa.RecordBatch.from_arrays([features, labels, weights], ["features", "label", "weight"])
-
-
-def _sample(documents: DataFrame) -> DataFrame | None:
-    """Distinct texts to learn from, and how many each stands for; None if no text holds a certain credential.
-
-    All texts are searched for certain credentials.  About
-    ``TRAINING_DOCUMENTS`` of those that hold one and as many of all are drawn
-    by their hash, so rare credentials are learned as well as frequent ones.
-    """
-    texts = documents.where("text IS NOT NULL").select(F.xxhash64("text").alias("key"), "text")
-    holding = stored(texts.mapInArrow(_holding, "key long").distinct(), "private_data")
-    n_holding = holding.count()
-    if not n_holding:
-        return None
-    of_holding, of_all = (min(1.0, TRAINING_DOCUMENTS / n) for n in (n_holding, max(n_holding, documents.count())))
-    place = F.pmod("key", F.lit(2**32)) / 2**32
-    drawn = holding.where(place < of_holding).withColumn("holds", F.lit(True))
-    weight = F.when(F.col("holds"), 1 / of_holding).otherwise(1 / of_all)
-    sample = texts.join(F.broadcast(drawn), "key", "left").where(F.col("holds") | (place < of_all))
-    return sample.select("text", weight.alias("weight")).distinct()
+        for text, aside in zip(batch["text"].to_pylist(), batch["aside"].to_pylist(), strict=True):
+            counts.update((tuple(describe(text, span)), float(is_certain(text, span)), aside) for span in proposals(text))
+            held += 1
+            if held >= documents:
+                yield counted()
+                counts.clear()
+                held = 0
+    yield counted()
 
 
 def learn(documents: DataFrame) -> Trees | None:
-    """Fit the trees on the proposals of a sample of documents; None where it has no certain credential or nothing else.
+    """Fit the trees on the proposals of all documents; None where no span is certain, or every one.
 
     Spans that are certain by name or issuer teach the form of credentials.
-    A quarter of the spans is kept aside to find the lowest threshold at which
-    ``LEAST_PRECISION`` of the spans reported in all documents are right.
+    They weigh as much as all others together, since they are rare.  The
+    spans of a quarter of the texts are kept aside to find the lowest threshold at
+    which ``LEAST_PRECISION`` of the spans reported are right.
+
+    Spans of equal form are counted, not listed, so the table to learn from
+    grows with the number of forms.
     """
-    sample = _sample(documents)
-    if sample is None:
-        return None
-    rows = sample.mapInArrow(_examples, "features array<double>, label double, weight double").collect()
-    rows = sorted((r.features, r.label, r.weight) for r in rows)
-    x, y, weights = np.array([f for f, _, _ in rows]), np.array([r[1] for r in rows]), np.array([r[2] for r in rows])
-    if len(set(y)) < 2:
-        return None
-    aside = np.arange(len(y)) % 4 == 0
-    spark = documents.sparkSession
-    training = spark.createDataFrame(
-        [(f, t) for f, t in zip(x[~aside].tolist(), y[~aside].tolist(), strict=True)], "features array<double>, label double"
-    ).select(array_to_vector("features").alias("features"), "label")
-    if training.select("label").distinct().count() < 2:
+    texts = documents.where("text IS NOT NULL").select("text", (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("aside"))
+    size = TRAINING_DOCUMENTS
+    forms = texts.mapInArrow(lambda batches: _forms(batches, size), "features array<double>, label double, aside boolean, spans long")
+    forms = stored(forms.groupBy("features", "label", "aside").agg(F.sum("spans").alias("spans")), "private_data")
+    training = forms.where("NOT aside")
+    totals = {r["label"]: r["spans"] for r in training.groupBy("label").agg(F.sum("spans").alias("spans")).collect()}
+    if len(totals) < 2:
         return None
-    model = GBTClassifier(maxDepth=3, maxIter=10, seed=1).fit(training.coalesce(1))
+    weight = F.col("spans") * F.when(F.col("label") == 1, totals[0.0] / totals[1.0]).otherwise(1.0)
+    # In one order, so that every run fits the same trees.
+    ordered = training.select("features", "label", weight.alias("weight")).coalesce(1).sortWithinPartitions("features", "label")
+    model = GBTClassifier(maxDepth=3, maxIter=10, seed=1, weightCol="weight").fit(
+        ordered.select(array_to_vector("features").alias("features"), "label", "weight"))
     trees = Trees(tuple(_as_tuples(t._java_obj.rootNode()) for t in model.trees), tuple(model.treeWeights), 0.5)
-    scores, truth, stands_for = trees.score(x[aside]), y[aside], weights[aside]
-    order = np.argsort(-scores, kind="stable")
-    precision = np.cumsum((truth * stands_for)[order]) / np.cumsum(stands_for[order])
-    good = np.flatnonzero(precision >= LEAST_PRECISION)
-    threshold = max(0.5, float(scores[order][good[-1]])) if len(good) else 1.1
-    return Trees(trees.trees, trees.weights, threshold)
+    return replace(trees, threshold=_threshold(trees, forms.where("aside")))
+
+
+def _threshold(trees: Trees, forms: DataFrame) -> float:
+    """The lowest score from which ``LEAST_PRECISION`` of the spans are certain; above 1 if there is none."""
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = trees.score(np.array(batch["features"].to_pylist()).reshape(batch.num_rows, -1)) if batch.num_rows else np.zeros(0)
+            steps = pa.array(np.floor(scores * SCORE_STEPS).astype(np.int64))
+            yield pa.RecordBatch.from_arrays([steps, batch["label"], batch["spans"]], ["step", "label", "spans"])
+
+    right = F.sum(F.when(F.col("label") == 1, F.col("spans")).otherwise(0))
+    steps = forms.select("features", "label", "spans").mapInArrow(scored, "step long, label double, spans long").groupBy("step").agg(
+        right.alias("right"), F.sum("spans").alias("spans")).orderBy(F.desc("step")).collect()
+    threshold, n_right, n_spans = 1.1, 0, 0
+    for row in steps:
+        n_right, n_spans = n_right + row["right"], n_spans + row["spans"]
+        if n_right >= LEAST_PRECISION * n_spans:
+            threshold = max(0.5, row["step"] / SCORE_STEPS)
+    return threshold
 
 
 def _chosen(
