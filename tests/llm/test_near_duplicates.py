@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from watchfloor.llm import near_duplicates
 from watchfloor.llm.near_duplicates import near_duplicate_groups
 from watchfloor.llm.session import prepare
 
@@ -66,3 +67,21 @@ def test_empty_table_repeated_rows_and_missing_ids(spark):
     assert sorted(map(tuple, found), key=str) == sorted(
         [(5, 1, 5), (5, 1, 5), (5, 1, 5), (None, 1, 5), (None, 1, None), (7, 1, 5), (None, 0, None)], key=str
     )
+
+
+def test_documents_that_only_share_a_phrase_are_not_compared(spark, monkeypatch):
+    prepare(spark)
+    # Without a list of frequent shingles, those of the phrase are taken for rare ones.
+    monkeypatch.setattr(near_duplicates, "FREQUENT_SIZE", 0)
+    compared = []
+    similar = near_duplicates._similar
+
+    def counted(pairs, *others):
+        compared.append(pairs.count())
+        return similar(pairs, *others)
+
+    monkeypatch.setattr(near_duplicates, "_similar", counted)
+    rows = [(i, " ".join([*(f"w{i}x{j}" for j in range(80)), "the phrase that all of these documents share"])) for i in range(40)]
+    found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert compared and sum(compared) == 0

@@ -3,16 +3,16 @@
 Two documents link when their shingle sets reach a Jaccard similarity.  The
 join follows vertical partitioning: all shingles have one global order, rare
 ones first, and the order is cut into fragments.  Documents that can link
-share a shingle in the rare fragments, which gives the candidate pairs.  The
-overlap of a pair is then counted in every fragment by itself and summed.
+share several shingles in the rare fragments, which gives the candidate pairs.
+The overlap of a pair is then counted in every fragment by itself and summed.
 
 Groups of near copies are never expanded into all their pairs.  A first
 round tests every document against a hub, the most typical set around it,
-and merges what links.  Among the candidate pairs between different groups,
-small sketches rule out most: two sets differ by at least as many shingles as
-their sketches do in bits.  The second round tests each document's nearest
-partner by sketch, and the last round every pair whose ends still lie in
-different groups, so the groups are exactly those of the full join.
+and merges what links.  The second round tests the nearest of a few random
+partners in other groups.  The last round tests every candidate pair whose ends
+still lie in different groups, so the groups are exactly those of the full
+join.  Small sketches rule out most pairs before: two sets differ by at least
+as many shingles as their sketches do in bits.
 """
 
 from __future__ import annotations
@@ -34,6 +34,8 @@ SUMMARY_SIZE = 100_000
 FREQUENT_SIZE = 1 << 18
 _SUMMARY_BUFFER = 1 << 20
 SKETCH_BITS = 1024
+# One in so many shingles is compared beyond those of which linked sets share one.
+SPARE = 8
 # Bits of the map that tells tasks which sets are needed; more sets only make it less selective.
 MARK_BITS = 1 << 24
 
@@ -66,9 +68,10 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 5, percent:
         return _linked(stored(pairs, "near_duplicates"), documents, shingle_words, percent, fragments)
 
     links = linked(_to_hubs(shared)).checkpoint()
-    pairs = stored(_similar(_crossing(shared, connected_components(links), percent), sets, percent), "near_duplicates")
-    links = links.unionByName(linked(_nearest(pairs))).checkpoint()
-    links = links.unionByName(linked(_apart(pairs, connected_components(links))))
+    between = _between(shared, connected_components(links), percent)
+    links = links.unionByName(linked(_nearest(_similar(_neighbours(between), sets, percent)))).checkpoint()
+    between = _between(between, connected_components(links), percent)
+    links = links.unionByName(linked(_similar(_crossing(between, percent), sets, percent).drop("apart")))
     groups = connected_components(links)
 
     group = F.coalesce("component", "node")
@@ -157,8 +160,18 @@ def _frequent_shingles(documents: DataFrame, width: int) -> tuple[np.ndarray, np
 
 
 def _prefix_length(n: int, percent: int) -> int:
-    """Shingles of a set of ``n`` of which one must be shared with any linked set that is not larger."""
-    return n - -(-percent * n // 100) + 1
+    """First shingles of a set of ``n`` that are compared with those of other sets.
+
+    A linked set lacks at most ``n - percent * n / 100`` shingles of this one.
+    So the first shingles of two linked sets have at least ``_needed`` in
+    common, for the smaller ``n``.  Unrelated sets often share one rare
+    shingle by chance, but not that many.
+    """
+    return n - -(-percent * n // 100) + 1 + n // SPARE
+
+
+def _needed(n: Column) -> Column:
+    return F.floor(n / SPARE) + 1
 
 
 def _prefixes(batches: Iterator[pa.RecordBatch], width: int, percent: int, frequent: np.ndarray,
@@ -210,8 +223,9 @@ def _shared_prefixes(documents: DataFrame, width: int, percent: int,
     )
     order = Window.partitionBy("shingle").orderBy(F.desc("key"), "node")
     hub = F.first(F.struct("key", "node")).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # Equal sets of different tasks are neighbours; the last one stays, if any other set has the shingle.
     rows = rows.withColumn("hub", hub).withColumn("after", F.lead("node").over(order)).where(
-        (F.col("hub.node") != F.col("node")) | (F.col("after") != F.col("node"))
+        F.coalesce(F.col("after"), F.col("hub.node")) != F.col("node")
     )
 
     def unpacked(key: Column, node: Column) -> Column:
@@ -261,15 +275,6 @@ def _nearest(pairs: DataFrame) -> DataFrame:
     return ends.groupBy("node").agg(F.min(F.struct("apart", "pair")).alias("least")).select("least.pair.*").distinct()
 
 
-def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The pairs whose ends lie in different groups."""
-    known = pairs
-    for end in ("a", "b"):
-        group = groups.withColumnsRenamed({"node": end, "component": f"group_{end}"})
-        known = known.join(group, end, "left").withColumn(f"group_{end}", F.coalesce(f"group_{end}", end))
-    return known.where(F.col("group_a") != F.col("group_b")).select("a", "n_a", "b", "n_b")
-
-
 def _marks(nodes: DataFrame) -> np.ndarray:
     """A bitmap of ``MARK_BITS`` bits with the places of ``nodes`` set; its size is fixed."""
     place = F.pmod("node", F.lit(MARK_BITS))
@@ -330,19 +335,55 @@ def _linked(pairs: DataFrame, documents: DataFrame, width: int, percent: int, fr
     return partial.groupBy(*pair).agg(F.sum("overlap").alias("overlap")).where(enough).select("a", "b")
 
 
-def _crossing(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All candidate pairs between different groups.
+def _between(rows: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """The rows whose shingle occurs in several groups, of sets that may still link with another group.
 
-    The rows of a shingle's most frequent group are only met by the rows of
-    its other groups, so a large group of near copies costs no pairs.
+    ``left`` counts a set's rows from this one on.  From the first shingle that
+    two linked sets share, each has at least ``_needed`` rows left.  Sets
+    that share fewer shingles with other groups drop out before they meet any.
     """
-    rows = shared.select("node", "n", "place", "shingle").join(groups, "node", "left").withColumn(
+    rows = rows.select("node", "n", "place", "shingle").join(groups, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
-    # Few shingles occur in more than one group.  Only their rows go on.
     same = Window.partitionBy("shingle")
     rows = rows.withColumn("least", F.min("component").over(same)).withColumn("most", F.max("component").over(same))
-    rows = stored(rows.where("least != most").drop("least", "most"), "near_duplicates")
+    rows = rows.where("least != most").drop("least", "most")
+    own = Window.partitionBy("node")
+    rows = rows.withColumn("left", F.row_number().over(own.orderBy(F.desc("place")))).withColumn("all", F.count("left").over(own))
+    return stored(rows.where(F.col("all") >= _needed(_least_size(percent))).drop("all"), "near_duplicates")
+
+
+def _least_size(percent: int) -> Column:
+    """The size of the smallest set that can link with one of ``n`` shingles."""
+    return F.ceil(percent * F.col("n") / 100)
+
+
+def _neighbours(rows: DataFrame) -> DataFrame:
+    """Pairs of sets of different groups that follow each other in a random order of a shingle's sets."""
+    order = Window.partitionBy("shingle").orderBy(F.xxhash64("shingle", "node"))
+    follower = F.lead(F.struct("n", "node", "component")).over(order)
+    pairs = rows.withColumn("y", follower).where(F.col("y.component") != F.col("component"))
+    return _pairs(pairs, F.struct("n", "node"), F.struct("y.n", "y.node"))
+
+
+def _pairs(rows: DataFrame, one: Column, two: Column) -> DataFrame:
+    """The distinct pairs of two (size, set) each, the smaller set first."""
+    ends = rows.select(F.least(one, two).alias("a"), F.greatest(one, two).alias("b")).distinct()
+    return ends.select(
+        F.col("a.node").alias("a"), F.col("a.n").alias("n_a"), F.col("b.node").alias("b"), F.col("b.n").alias("n_b")
+    )
+
+
+def _crossing(rows: DataFrame, percent: int) -> DataFrame:
+    """All candidate pairs between different groups.
+
+    The rows of a shingle's most frequent group are only met by the rows of
+    its other groups, so a large group of near copies costs no pairs.  Two
+    sets that share many shingles need to meet only at the first, so each row
+    knows the shingles just before it.
+    """
+    before = Window.partitionBy("node").orderBy("place").rowsBetween(-8, -1)
+    rows = rows.where(F.col("left") >= _needed(_least_size(percent))).withColumn("before", F.collect_list("shingle").over(before))
     counts = rows.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("rows"))
     main = counts.groupBy("shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("main"))
     rows = rows.join(main, "shingle")
@@ -351,10 +392,10 @@ def _crossing(shared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     x_first = F.struct("x.n", "x.node") < F.struct("y.n", "y.node")
     x_fits = _can_link(percent, F.col("x.n"), F.col("x.place"), F.col("y.n"), F.col("y.place"))
     y_fits = _can_link(percent, F.col("y.n"), F.col("y.place"), F.col("x.n"), F.col("x.place"))
+    enough = F.least("x.left", "y.left") >= _needed(F.least("x.n", "y.n"))
+    # Where neither set is of the main group, the pair is met from both sides; one is enough.
+    once = (F.col("y.component") == F.col("y.main")) | x_first
     met = one.join(two, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                   & once & enough & ~F.arrays_overlap("x.before", "y.before")
                    & F.when(x_first, x_fits).otherwise(y_fits))
-    smaller, larger = F.struct("x.n", "x.node"), F.struct("y.n", "y.node")
-    ends = met.select(F.least(smaller, larger).alias("a"), F.greatest(smaller, larger).alias("b")).distinct()
-    return ends.select(
-        F.col("a.node").alias("a"), F.col("a.n").alias("n_a"), F.col("b.node").alias("b"), F.col("b.n").alias("n_b")
-    )
+    return _pairs(met, F.struct("x.n", "x.node"), F.struct("y.n", "y.node"))
