@@ -20,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from watchfloor.session import stored
@@ -181,14 +181,14 @@ def _forms(batches: Iterator[pa.RecordBatch], documents: int) -> Iterator[pa.Rec
 
     def counted() -> pa.RecordBatch:
         features = pa.array([f for f, _, _ in counts], pa.list_(pa.float64()))
-        labels, aside = pa.array([c for _, c, _ in counts], pa.float64()), pa.array([a for _, _, a in counts], pa.bool_())
+        labels, halves = pa.array([c for _, c, _ in counts], pa.float64()), pa.array([h for _, _, h in counts], pa.int32())
         return pa.RecordBatch.from_arrays(
-            [features, labels, aside, pa.array(counts.values(), pa.int64())], ["features", "label", "aside", "spans"])
+            [features, labels, halves, pa.array(counts.values(), pa.int64())], ["features", "label", "half", "spans"])
 
     held = 0
     for batch in batches:
-        for text, aside in zip(batch["text"].to_pylist(), batch["aside"].to_pylist(), strict=True):
-            counts.update((tuple(describe(text, span)), float(is_certain(text, span)), aside) for span in proposals(text))
+        for text, half in zip(batch["text"].to_pylist(), batch["half"].to_pylist(), strict=True):
+            counts.update((tuple(describe(text, span)), float(is_certain(text, span)), half) for span in proposals(text))
             held += 1
             if held >= documents:
                 yield counted()
@@ -202,31 +202,46 @@ def learn(documents: DataFrame) -> Trees | None:
 
     Spans that are certain by name or issuer teach the form of credentials.
     They weigh as much as all others together, since they are rare.  The
-    spans of a quarter of the texts are kept aside to find the lowest threshold at
-    which ``LEAST_PRECISION`` of the spans reported are right.
+    threshold is the lowest at which ``LEAST_PRECISION`` of the spans reported
+    are right.  It also rests on all texts: each half is judged by trees that
+    learned from the other.
 
     Spans of equal form are counted, not listed, so the table to learn from
     grows with the number of forms.
     """
-    texts = documents.where("text IS NOT NULL").select("text", (F.pmod(F.xxhash64("text"), F.lit(4)) == 0).alias("aside"))
+    texts = documents.where("text IS NOT NULL").select("text", F.pmod(F.xxhash64("text"), F.lit(2)).cast("int").alias("half"))
     size = TRAINING_DOCUMENTS
-    forms = texts.mapInArrow(lambda batches: _forms(batches, size), "features array<double>, label double, aside boolean, spans long")
-    forms = stored(forms.groupBy("features", "label", "aside").agg(F.sum("spans").alias("spans")), "private_data")
-    training = forms.where("NOT aside")
-    totals = {r["label"]: r["spans"] for r in training.groupBy("label").agg(F.sum("spans").alias("spans")).collect()}
+    forms = texts.mapInArrow(lambda batches: _forms(batches, size), "features array<double>, label double, half int, spans long")
+    forms = stored(forms.groupBy("features", "label", "half").agg(F.sum("spans").alias("spans")), "private_data")
+    trees = _fit(forms.groupBy("features", "label").agg(F.sum("spans").alias("spans")))
+    if trees is None:
+        return None
+    steps: Counter = Counter()
+    right: Counter = Counter()
+    for half in (0, 1):
+        judges = _fit(forms.where(F.col("half") != half))
+        if judges:
+            for row in _steps(judges, forms.where(F.col("half") == half)):
+                steps[row["step"]] += row["spans"]
+                right[row["step"]] += row["right"]
+    return replace(trees, threshold=_threshold(steps, right))
+
+
+def _fit(forms: DataFrame) -> Trees | None:
+    """Trees that tell certain spans from the others; None where only one kind occurs."""
+    totals = {r["label"]: r["spans"] for r in forms.groupBy("label").agg(F.sum("spans").alias("spans")).collect()}
     if len(totals) < 2:
         return None
     weight = F.col("spans") * F.when(F.col("label") == 1, totals[0.0] / totals[1.0]).otherwise(1.0)
     # In one order, so that every run fits the same trees.
-    ordered = training.select("features", "label", weight.alias("weight")).coalesce(1).sortWithinPartitions("features", "label")
+    ordered = forms.select("features", "label", weight.alias("weight")).coalesce(1).sortWithinPartitions("features", "label")
     model = GBTClassifier(maxDepth=3, maxIter=10, seed=1, weightCol="weight").fit(
         ordered.select(array_to_vector("features").alias("features"), "label", "weight"))
-    trees = Trees(tuple(_as_tuples(t._java_obj.rootNode()) for t in model.trees), tuple(model.treeWeights), 0.5)
-    return replace(trees, threshold=_threshold(trees, forms.where("aside")))
+    return Trees(tuple(_as_tuples(t._java_obj.rootNode()) for t in model.trees), tuple(model.treeWeights), 0.5)
 
 
-def _threshold(trees: Trees, forms: DataFrame) -> float:
-    """The lowest score from which ``LEAST_PRECISION`` of the spans are certain; above 1 if there is none."""
+def _steps(trees: Trees, forms: DataFrame) -> list[Row]:
+    """The number of spans, and of certain ones, for each step of the score."""
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scores = trees.score(np.array(batch["features"].to_pylist()).reshape(batch.num_rows, -1)) if batch.num_rows else np.zeros(0)
@@ -234,13 +249,17 @@ def _threshold(trees: Trees, forms: DataFrame) -> float:
             yield pa.RecordBatch.from_arrays([steps, batch["label"], batch["spans"]], ["step", "label", "spans"])
 
     right = F.sum(F.when(F.col("label") == 1, F.col("spans")).otherwise(0))
-    steps = forms.select("features", "label", "spans").mapInArrow(scored, "step long, label double, spans long").groupBy("step").agg(
-        right.alias("right"), F.sum("spans").alias("spans")).orderBy(F.desc("step")).collect()
+    return forms.select("features", "label", "spans").mapInArrow(scored, "step long, label double, spans long").groupBy("step").agg(
+        right.alias("right"), F.sum("spans").alias("spans")).collect()
+
+
+def _threshold(steps: Counter, right: Counter) -> float:
+    """The lowest score from which ``LEAST_PRECISION`` of the spans are certain; above 1 if there is none."""
     threshold, n_right, n_spans = 1.1, 0, 0
-    for row in steps:
-        n_right, n_spans = n_right + row["right"], n_spans + row["spans"]
+    for step in sorted(steps, reverse=True):
+        n_right, n_spans = n_right + right[step], n_spans + steps[step]
         if n_right >= LEAST_PRECISION * n_spans:
-            threshold = max(0.5, row["step"] / SCORE_STEPS)
+            threshold = max(0.5, step / SCORE_STEPS)
     return threshold
 
 
