@@ -85,3 +85,14 @@ def test_documents_that_only_share_a_phrase_are_not_compared(spark, monkeypatch)
     found = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert all(r.component_id == r.doc_id for r in found)
     assert compared and sum(compared) == 0
+
+
+def test_copies_in_many_partitions_are_compared_once(spark):
+    prepare(spark)
+    texts = ["the same dozen words stand in each partition of this little table", "and a second text of some words as well"]
+    rows = [(i, texts[i % 2]) for i in range(40)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    sets = documents.mapInArrow(lambda batches: near_duplicates._describe(batches, 5), "doc_id bigint, n int, node bigint, sketch array<bigint>")
+    segments = near_duplicates._segments(documents, sets.select("node"), 5, 16).collect()
+    assert len(segments) == len({(s.node, s.fragment) for s in segments})
+    assert sum(len(s.part) for s in segments) == sum(len(shingles(text)) for text in texts)

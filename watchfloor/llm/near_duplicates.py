@@ -290,7 +290,8 @@ def _segments(documents: DataFrame, nodes: DataFrame, width: int, fragments: int
     """The shingle sets of ``nodes``, and of a few others, cut into fragments.
 
     A fragment takes the shingles of one range of hashes; the 32 bits after
-    the fragment's own tell them apart.
+    the fragment's own tell them apart.  Each set is returned once, however many
+    documents have it: a copy more would repeat all of the set's pairs.
     """
     marks = documents.sparkSession.sparkContext.broadcast(_marks(nodes))
     bits = fragments.bit_length() - 1
@@ -318,7 +319,8 @@ def _segments(documents: DataFrame, nodes: DataFrame, width: int, fragments: int
                 ["node", "fragment", "part"],
             )
 
-    return documents.select("text").mapInArrow(cut, "node bigint, fragment int, part array<int>")
+    segments = documents.select("text").mapInArrow(cut, "node bigint, fragment int, part array<int>")
+    return segments.dropDuplicates(["node", "fragment"])
 
 
 def _linked(pairs: DataFrame, documents: DataFrame, width: int, percent: int, fragments: int) -> DataFrame:
@@ -328,8 +330,8 @@ def _linked(pairs: DataFrame, documents: DataFrame, width: int, percent: int, fr
         .withColumnsRenamed({"node": end, "part": f"part_{end}"}) for end in ("a", "b")
     )
     pair = ["a", "n_a", "b", "n_b"]
-    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).groupBy(*pair, "fragment").agg(
-        F.max(F.size(F.array_intersect("part_a", "part_b"))).alias("overlap")
+    partial = pairs.join(left, "a").join(right, ["b", "fragment"]).select(
+        *pair, F.size(F.array_intersect("part_a", "part_b")).alias("overlap")
     )
     enough = (100 + percent) * F.col("overlap") >= percent * (F.col("n_a") + F.col("n_b"))
     return partial.groupBy(*pair).agg(F.sum("overlap").alias("overlap")).where(enough).select("a", "b")
